@@ -9,7 +9,7 @@ predecessor; it uses the two-pass helpers so a hot symbol is not one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookframe.functions import quotes as q
@@ -161,3 +161,67 @@ def ingest_health(snapshots: DataFrame, as_of=None, span: int | None = None) ->
     return (base.join(peak, keys, "left").join(fresh, keys, "left").join(seq, keys, "left")
             .select(*keys, "n_snapshots", "peak_per_minute", "latest_timestamp", "age_us",
                     "n_gaps", "n_restarts", "n_backward", "n_empty_side", "n_crossed", "n_no_ref_price"))
+
+
+# --- feed monitoring -------------------------------------------------------
+
+def late_levels(event_times: DataFrame, threshold_us: int = 1_000_000) -> DataFrame:
+    """Per pair: messages with level times, those lagging more than
+    ``threshold_us``, the worst lag and the first offset showing it."""
+    e = event_times.where(F.col("has_level_time"))
+    return e.groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_if(F.col("lag_us") > threshold_us).alias("n_late"),
+        F.max("lag_us").alias("max_lag_us"),
+        F.max_by("msg_offset", F.struct(F.col("lag_us"), -F.col("msg_offset"))).alias("worst_offset"))
+
+
+def event_lag_quantiles(event_times: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 99th percentile of capture lag per pair."""
+    e = event_times.where(F.col("has_level_time"))
+    return (e.groupBy("pair").agg(F.count(F.lit(1)).alias("n"),
+                                  F.percentile_approx("lag_us", [0.5, 0.99], accuracy).alias("p"))
+            .select("pair", "n", F.col("p")[0].cast("long").alias("p50_lag_us"),
+                    F.col("p")[1].cast("long").alias("p99_lag_us")))
+
+
+def distinct_price_levels(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Level writes per pair and UTC day, and an HyperLogLog estimate of the
+    distinct prices they touched (relative standard error ``rsd``)."""
+    lv = (messages.select("pair", F.to_date("received_at").alias("day"), F.explode("levels").alias("l"))
+          .where(F.col("l.price").isNotNull())
+          .select("pair", "day", (F.col("l.price") + F.lit(0.0)).alias("price")))
+    return lv.groupBy("pair", "day").agg(F.count(F.lit(1)).alias("n_levels"),
+                                         F.approx_count_distinct("price", rsd).cast("double").alias("n_prices_est"))
+
+
+def heavy_pairs(messages: DataFrame, threshold: float = 0.02) -> DataFrame:
+    """Pairs carrying at least ``threshold`` of all accepted messages.
+
+    Counting per pair is a combinable aggregate (each task ships one partial
+    count per pair it saw), so the counts are exact at no extra cost; the
+    share uses the total over the small per-pair table.
+    """
+    counts = messages.groupBy("pair").agg(F.count(F.lit(1)).cast("double").alias("est_messages"))
+    total = F.sum("est_messages").over(Window.partitionBy())
+    return (counts.withColumn("_m", total)
+            .where(F.col("est_messages") >= F.lit(threshold) * F.col("_m"))
+            .select("pair", "est_messages", (F.col("est_messages") / F.col("_m")).alias("share_est")))
+
+
+def pair_book_split(symbols: DataFrame) -> DataFrame:
+    """Symbols fed by two or more venue pairs (from ``symbol_normalize`` rows)."""
+    return (symbols.groupBy("symbol")
+            .agg(F.count(F.lit(1)).cast("int").alias("n_pairs"), F.sort_array(F.collect_list("pair")).alias("pairs"),
+                 F.sum("n_messages").alias("n_messages"))
+            .where(F.col("n_pairs") >= 2))
+
+
+def feed_message_rate(messages: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Accepted messages, emitted snapshots and rejects per pair and minute of capture."""
+    emitted = snapshots.select("pair", "msg_offset", F.lit(True).alias("_emitted"))
+    m = messages.select("pair", "msg_offset", "received_at", "rejected").join(emitted, ["pair", "msg_offset"], "left")
+    return (m.groupBy("pair", F.window("received_at", "1 minute").alias("w"))
+            .agg(F.count(F.lit(1)).alias("n_messages"), F.count_if(F.col("_emitted").isNotNull()).alias("n_snapshots"),
+                 F.count_if(F.col("rejected")).alias("n_rejected"))
+            .select("pair", F.col("w.start").alias("window_start"), "n_messages", "n_snapshots", "n_rejected"))

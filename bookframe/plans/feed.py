@@ -80,3 +80,51 @@ def book_snapshots(spark: SparkSession, root: str, depth: int = 10, exchange: st
 def book_at_time(spark: SparkSession, root: str, as_of="2026-03-03 12:00:00", depth: int = 10) -> DataFrame:
     return book.book_at_time(messages(spark, root), read_table(spark, root, "pair_aliases"), as_of, depth,
                              offset_span(spark, root))
+
+
+def late_levels(spark: SparkSession, root: str, threshold_us: int = 1_000_000) -> DataFrame:
+    from bookframe.operators.monitoring import late_levels as op
+    return op(feed.message_event_time(messages(spark, root)), threshold_us)
+
+
+def event_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from bookframe.operators.monitoring import event_lag_quantiles as op
+    return op(feed.message_event_time(messages(spark, root)))
+
+
+def distinct_price_levels(spark: SparkSession, root: str) -> DataFrame:
+    from bookframe.operators.monitoring import distinct_price_levels as op
+    return op(messages(spark, root))
+
+
+def heavy_pairs(spark: SparkSession, root: str, threshold: float = 0.02) -> DataFrame:
+    from bookframe.operators.monitoring import heavy_pairs as op
+    return op(messages(spark, root), threshold)
+
+
+def pair_book_split(spark: SparkSession, root: str) -> DataFrame:
+    from bookframe.operators.monitoring import pair_book_split as op
+    return op(symbol_normalize(spark, root))
+
+
+def feed_message_rate(spark: SparkSession, root: str, depth: int = 10) -> DataFrame:
+    from bookframe.operators.monitoring import feed_message_rate as op
+    m = messages(spark, root)
+    numbered = book.number_messages(m, offset_span(spark, root))
+    snaps = book.book_snapshots(numbered, book.level_intervals(numbered), read_table(spark, root, "pair_aliases"),
+                                depth=depth)
+    return op(m, snaps)
+
+
+def subscribed_snapshots(spark: SparkSession, root: str, list_name: str = "default", depth: int = 10,
+                         exchange: str = "kraken") -> DataFrame:
+    """Snapshots of the pairs one watchlist requests.  Books are per pair, so
+    filtering messages to those pairs first gives the same rows and
+    sequences as the full rebuild, for a fraction of the work."""
+    from pyspark.sql import functions as F
+    wanted = (feed.requested_pairs(read_table(spark, root, "watchlists"), read_table(spark, root, "symbol_routes"))
+              .where(F.col("list_name") == list_name).select("pair").distinct())
+    m = messages(spark, root).join(wanted, "pair", "left_semi")
+    numbered = book.number_messages(m, offset_span(spark, root))
+    return book.book_snapshots(numbered, book.level_intervals(numbered), read_table(spark, root, "pair_aliases"),
+                               depth=depth, exchange=exchange)

@@ -18,12 +18,38 @@ REQUIRED_CONF = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings in ``REQUIRED_CONF`` to a session and return it."""
+    """Apply the settings in ``REQUIRED_CONF`` to a session, make the package
+    importable on executors, and return the session."""
     for key, value in REQUIRED_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED_KEY = "spark.bookframe.shippedPackage"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Zip this package once per session into the shared folder and add it to
+    the executors' Python path, so pandas kernels unpickle on any worker."""
+    if spark.conf.get(_SHIPPED_KEY, None):
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = run_dir(spark, "package")
+    os.makedirs(target, exist_ok=True)
+    zpath = os.path.join(target, "bookframe.zip")
+    with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("bookframe", os.path.relpath(full, pkg_dir)))
+    spark.sparkContext.addPyFile(zpath)
+    spark.conf.set(_SHIPPED_KEY, zpath)
+
+
 def build_session(app_name: str = "bookframe", master: str | None = None) -> SparkSession:
     """Create or reuse a session with adaptive execution and the required settings."""
     builder = (
