@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from bookframe.functions.frames import FRAME_STATUS_BOOK, decode_frames
 
 
-def decode(frames: DataFrame) -> DataFrame:
+def decode(frames: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct ``msg_offset`` with the decoded message fields.
 
+    On a stream pass ``dedupe=False``: redelivered offsets are then dropped
+    by per-pair offset state instead of an ever-growing set of offsets.
+
     Columns: msg_offset, received_at, status, pair, channel, n_payloads,
     rejected, payload_resets, levels, event_time, has_level_time and value
     (kept only for frames that are not clean book messages).
@@ -26,7 +29,7 @@ def decode(frames: DataFrame) -> DataFrame:
     d = decode_frames(frames.select("msg_offset", "received_at", "value"))
     clean = (F.col("msg.status") == FRAME_STATUS_BOOK) & ~F.col("msg.rejected")
     max_ts = F.array_max(F.transform(F.col("msg.levels"), lambda e: e["level_ts"]))
-    return (d.select(
+    out = (d.select(
         "msg_offset", "received_at",
         F.col("msg.status").alias("status"), F.col("msg.pair").alias("pair"),
         F.col("msg.channel").alias("channel"), F.col("msg.n_payloads").alias("n_payloads"),
@@ -34,8 +37,8 @@ def decode(frames: DataFrame) -> DataFrame:
         F.col("msg.levels").alias("levels"),
         F.coalesce(max_ts, F.col("received_at")).alias("event_time"),
         max_ts.isNotNull().alias("has_level_time"),
-        F.when(~clean, F.col("value")).alias("value"))
-        .dropDuplicates(["msg_offset"]))
+        F.when(~clean, F.col("value")).alias("value")))
+    return out.dropDuplicates(["msg_offset"]) if dedupe else out
 
 
 def book_messages(decoded: DataFrame) -> DataFrame:
