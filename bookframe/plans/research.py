@@ -126,3 +126,12 @@ def write_run_record(spark: SparkSession, path: str, record: dict) -> None:
     """Store a small JSON record (parameters, split sizes) beside an output."""
     spark.createDataFrame([(json.dumps(record, sort_keys=True),)], "value string") \
         .coalesce(1).write.mode("overwrite").text(os.path.join(path, "_run_record"))
+
+
+def score_windows(spark: SparkSession, root: str, weights_path: str | None = None) -> DataFrame:
+    """Score every training window with the window model (weights from
+    ``weights_path``, else seeded stand-in weights)."""
+    from bookframe.operators import scoring
+    w = scoring.load_weights(weights_path) if weights_path else None
+    return scoring.score_windows(training_samples(spark, root), w).select(
+        "symbol", "tick", "timestamp", "target", "prediction")

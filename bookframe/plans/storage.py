@@ -118,3 +118,18 @@ def research_dataset_build(spark: SparkSession, root: str, window: int = 100, ho
                                       "val_fraction": val_fraction, "test_fraction": test_fraction,
                                       "batch_size": batch_size, "seed": seed, "split_sizes": sizes})
     return result.select("symbol", "tick", "timestamp", "split", "batch", "window", "target")
+
+
+def window_scoring_job(spark: SparkSession, root: str, weights_path: str | None = None,
+                       out_dir: str | None = None) -> DataFrame:
+    """Stored snapshot files to windows, scored by the window model, written
+    as predictions beside targets partitioned by split."""
+    from bookframe.operators import scoring
+    out_dir = out_dir or run_dir(spark, "window_scoring")
+    samples = research_dataset_build(spark, root, out_dir=os.path.join(out_dir, "dataset"))
+    w = scoring.load_weights(weights_path) if weights_path else None
+    scored = scoring.score_windows(samples, w).select("symbol", "tick", "timestamp", "split", "batch", "target",
+                                                      "prediction")
+    path = os.path.join(out_dir, "predictions")
+    scored.write.mode("overwrite").partitionBy("split").parquet(path)
+    return spark.read.parquet(path)
