@@ -78,8 +78,10 @@ def _chunk_copies(df: DataFrame, chunk: int, before: int, after: int) -> DataFra
     """Copy each row to every chunk whose own rows need it as halo: a row at
     tick t serves chunks ``(t - after) div chunk`` to ``(t + before) div chunk``."""
     lo = F.floor(F.greatest(F.col("tick") - F.lit(after), F.lit(0)) / F.lit(chunk))
-    hi = F.floor((F.col("tick") + F.lit(before)) / F.lit(chunk))
-    return df.withColumn("chunk", F.explode(F.sequence(lo, hi)))
+    last = F.col("tick") + F.lit(before)
+    if "n_rows" in df.columns:
+        last = F.least(last, F.col("n_rows") - 1)
+    return df.withColumn("chunk", F.explode(F.sequence(lo, F.floor(last / F.lit(chunk)))))
 
 
 def rolling_zscore(series: DataFrame, frame: int = 256, chunk: int = DEFAULT_CHUNK) -> DataFrame:
@@ -95,10 +97,11 @@ def rolling_zscore(series: DataFrame, frame: int = 256, chunk: int = DEFAULT_CHU
         z = _rolling_z(np.stack(pdf["features"].to_numpy()), frame)
         own = (pdf["tick"].to_numpy() // chunk) == c
         out = pdf.loc[own, ["symbol", "tick", "timestamp", "ref_price"]].copy()
-        out["z"] = list(z[own])
+        out["z"] = pd.Series(z[own].tolist(), index=out.index, dtype=object)
         return out
 
-    rows = _chunk_copies(series.select("symbol", "tick", "timestamp", "ref_price", "features"), chunk, halo, 0)
+    rows = _chunk_copies(series.select("symbol", "tick", "timestamp", "ref_price", "features", "n_rows"),
+                         chunk, halo, 0).drop("n_rows")
     return rows.groupBy("symbol", "chunk").applyInPandas(kernel, _z_schema())
 
 
@@ -119,7 +122,7 @@ def expanding_zscore(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
     def stats(pdf: pd.DataFrame) -> pd.DataFrame:
         n, mean, m2 = _moments(np.stack(pdf["features"].to_numpy()))
         return pd.DataFrame({"symbol": [pdf["symbol"].iloc[0]], "chunk": [int(pdf["chunk"].iloc[0])],
-                             "n": [n], "mean": [mean], "m2": [m2]})
+                             "n": [n], "mean": [mean.tolist()], "m2": [m2.tolist()]})
 
     per_chunk = rows.groupBy("symbol", "chunk").applyInPandas(
         stats, "symbol string, chunk long, n long, mean array<double>, m2 array<double>")
@@ -130,8 +133,8 @@ def expanding_zscore(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
         out_n, out_mean, out_m2 = [], [], []
         for n, mean, m2 in zip(pdf["n"], pdf["mean"], pdf["m2"]):
             out_n.append(n_acc)
-            out_mean.append(mean_acc)
-            out_m2.append(m2_acc)
+            out_mean.append(None if mean_acc is None else mean_acc.tolist())
+            out_m2.append(None if m2_acc is None else m2_acc.tolist())
             mean, m2 = np.asarray(mean), np.asarray(m2)
             if n_acc == 0:
                 n_acc, mean_acc, m2_acc = n, mean, m2
@@ -165,7 +168,7 @@ def expanding_zscore(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
         ok = sd > SD_FLOOR
         z[ok] = (x[ok] - mean[ok]) / sd[ok]
         out = pdf[["symbol", "tick", "timestamp", "ref_price"]].copy()
-        out["z"] = list(z)
+        out["z"] = z.tolist()
         return out
 
     return rows.join(carries, ["symbol", "chunk"]).groupBy("symbol", "chunk").applyInPandas(kernel, _z_schema())
@@ -191,7 +194,7 @@ def _window_kernel(window: int, horizon: int | None, chunk: int, as_float: bool)
         wins = [z[pos[a] - window + 1: pos[a] + 1] for a in anchors]
         out = pd.DataFrame({"symbol": pdf["symbol"].iloc[0], "tick": ticks[anchors],
                             "timestamp": pdf["timestamp"].to_numpy()[anchors]})
-        out["window"] = [list(w) for w in wins]
+        out["window"] = [w.tolist() for w in wins]
         if horizon is not None:
             ref = pdf["ref_price"].to_numpy()
             p0, p1 = ref[anchors], ref[anchors + horizon]

@@ -78,3 +78,55 @@ def spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def symbol_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return mon.symbol_daily_summary(_snapshots(spark, root))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states what some of the jobs above return.
+
+TOP_OF_BOOK_SQL = """
+SELECT exchange, symbol, timestamp, sequence,
+       bids[1].price AS bid_price, bids[1].volume AS bid_volume,
+       asks[1].price AS ask_price, asks[1].volume AS ask_volume
+FROM l2_snapshots"""
+
+SPREAD_MID_SQL = """
+SELECT exchange, symbol, timestamp, sequence,
+       asks[1].price - bids[1].price AS spread, (bids[1].price + asks[1].price) / 2 AS mid
+FROM l2_snapshots"""
+
+CROSSED_BOOKS_SQL = """
+SELECT exchange, symbol, timestamp, sequence, bids[1].price AS best_bid, asks[1].price AS best_ask,
+       bids[1].price - asks[1].price AS cross
+FROM l2_snapshots
+WHERE len(bids) > 0 AND len(asks) > 0 AND NOT isnan(bids[1].price) AND NOT isnan(asks[1].price)
+  AND bids[1].price >= asks[1].price"""
+
+SNAPSHOT_RATE_SQL = """
+SELECT exchange, symbol, time_bucket(INTERVAL 1 MINUTE, timestamp) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, timestamp) + INTERVAL 1 MINUTE AS window_end, count(*) AS n_snapshots
+FROM l2_snapshots GROUP BY ALL"""
+
+SPREAD_STATS_HOURLY_SQL = """
+WITH v AS (
+  SELECT symbol, date_trunc('hour', timestamp) AS hour_start, bids[1].price AS b, asks[1].price AS a
+  FROM l2_snapshots
+  WHERE len(bids) > 0 AND len(asks) > 0 AND bids[1].price > 0 AND asks[1].price > 0
+    AND isfinite(bids[1].price) AND isfinite(asks[1].price))
+SELECT symbol, hour_start, count(*) AS n, avg(a - b) AS avg_spread, min(a - b) AS min_spread,
+       max(a - b) AS max_spread, avg((a - b) / ((a + b) / 2)) AS avg_rel_spread
+FROM v GROUP BY ALL"""
+
+SEQUENCE_AUDIT_SQL = """
+WITH s AS (
+  SELECT exchange, symbol, timestamp, sequence,
+         lag(sequence) OVER (PARTITION BY exchange, symbol ORDER BY timestamp, sequence) AS prev
+  FROM l2_snapshots)
+SELECT exchange, symbol, count(*) AS n_rows,
+       arg_min(sequence, (timestamp, sequence)) AS first_sequence,
+       arg_max(sequence, (timestamp, sequence)) AS last_sequence,
+       count(*) FILTER (WHERE sequence - prev > 1) AS n_gaps,
+       coalesce(sum(sequence - prev - 1) FILTER (WHERE sequence - prev > 1), 0) AS n_missing,
+       count(*) FILTER (WHERE sequence = prev) AS n_repeats,
+       count(*) FILTER (WHERE sequence = 1 AND prev > 1) AS n_restarts,
+       count(*) FILTER (WHERE sequence < prev AND NOT (sequence = 1 AND prev > 1)) AS n_backward
+FROM s GROUP BY ALL"""

@@ -71,3 +71,60 @@ def event_backtest(spark: SparkSession, root: str, latency_us: int = tr.DEFAULT_
     ledger = spark.read.parquet(ledger_path)
     tr.mark_to_market_pnl(ledger, tr.mark_price(q)).write.mode("overwrite").parquet(pnl_path)
     return spark.read.parquet(pnl_path)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+MARK_PRICE_SQL = """
+WITH q AS (SELECT DISTINCT * FROM quotes),
+r AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts_us DESC, quote_seq DESC) AS rn FROM q)
+SELECT symbol, ts_us AS last_ts_us, quote_seq AS last_quote_seq,
+       CASE WHEN bid_price > 0 AND ask_price > 0 THEN (bid_price + ask_price) / 2
+            WHEN bid_price > 0 THEN bid_price WHEN ask_price > 0 THEN ask_price ELSE 0 END AS mark
+FROM r WHERE rn = 1"""
+
+ORDER_QUOTE_ASOF_SQL = """
+WITH q AS (SELECT DISTINCT * FROM quotes), o AS (SELECT DISTINCT * FROM trade_orders)
+SELECT o.order_id, o.symbol, o.ts_us, x.quote_seq, x.bid_price, x.bid_volume, x.ask_price, x.ask_volume,
+       x.quote_seq IS NOT NULL AS has_quote
+FROM o LEFT JOIN LATERAL (
+  SELECT * FROM q WHERE q.symbol = o.symbol AND q.ts_us <= o.ts_us
+  ORDER BY q.ts_us DESC, q.quote_seq DESC LIMIT 1) x ON TRUE"""
+
+TRADE_LEDGER_SQL = """
+WITH a AS (""" + ORDER_QUOTE_ASOF_SQL + """),
+o AS (SELECT DISTINCT * FROM trade_orders)
+SELECT a.order_id, a.symbol, a.ts_us AS order_ts_us, a.ts_us + 5000 AS fill_ts_us, o.side, o.quantity,
+       CASE WHEN NOT a.has_quote THEN 0.0
+            WHEN o.side = 1 THEN CASE WHEN a.ask_price > 0 THEN a.ask_price ELSE a.bid_price END
+            ELSE CASE WHEN a.bid_price > 0 THEN a.bid_price ELSE a.ask_price END END AS price,
+       a.has_quote
+FROM a JOIN o USING (order_id)
+WHERE o.side IS NOT NULL AND o.quantity IS NOT NULL"""
+
+MARK_TO_MARKET_PNL_SQL = """
+WITH l AS (""" + TRADE_LEDGER_SQL + """),
+m AS (""" + MARK_PRICE_SQL + """),
+t AS (SELECT symbol, count(*) AS n_fills, sum(side * quantity) AS position,
+             sum(-side * quantity * price) AS cash FROM l GROUP BY symbol)
+SELECT coalesce(t.symbol, m.symbol) AS symbol, coalesce(n_fills, 0) AS n_fills,
+       coalesce(position, 0.0) AS position, coalesce(cash, 0.0) AS cash, coalesce(mark, 0.0) AS mark,
+       CASE WHEN coalesce(mark, 0.0) > 0 THEN coalesce(cash, 0.0) + coalesce(position, 0.0) * mark
+            ELSE coalesce(cash, 0.0) END AS pnl
+FROM t FULL OUTER JOIN m ON t.symbol = m.symbol"""
+
+EVENT_TIMELINE_SQL = """
+WITH e AS (
+  SELECT DISTINCT symbol, ts_us, 'quote' AS kind, 0 AS k, quote_seq AS event_id FROM quotes
+  UNION ALL
+  SELECT DISTINCT symbol, ts_us, 'order' AS kind, 1 AS k, order_id AS event_id FROM trade_orders)
+SELECT symbol, ts_us, kind, event_id,
+       row_number() OVER (PARTITION BY symbol ORDER BY ts_us, k, event_id) AS event_rank
+FROM e"""
+
+POSITION_CASH_SQL = """
+WITH l AS (""" + TRADE_LEDGER_SQL + """)
+SELECT order_id, symbol, fill_ts_us,
+       sum(side * quantity) OVER w AS position, sum(-side * quantity * price) OVER w AS cash
+FROM l WINDOW w AS (PARTITION BY symbol ORDER BY fill_ts_us, order_id
+                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
