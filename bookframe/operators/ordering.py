@@ -43,6 +43,24 @@ def _keys(keys: Sequence[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
 
+def _windows(keys: Sequence[str], order: Sequence[Column]):
+    part = [*_keys(keys), F.col(BUCKET)]
+    local = Window.partitionBy(*part).orderBy(*order)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return local, whole
+
+
+def _with_carry(windowed: DataFrame, keys: Sequence[str], summary: dict[str, Column]) -> DataFrame:
+    """Join each row to a carry computed over one summary row per bucket.
+
+    The summary rows are the first row of each bucket in the already
+    windowed frame, so both branches share its shuffle (Spark reuses the
+    identical exchange) instead of recomputing the input.
+    """
+    first = windowed.where(F.col("_rn") == 1).select(*keys, BUCKET, *[c.alias(n) for n, c in summary.items()])
+    return first
+
+
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                  sums: dict[str, Column], inclusive: bool = True) -> DataFrame:
     """Add running totals of ``sums`` per key in ``order``.
@@ -51,66 +69,66 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     ``order``.  ``inclusive`` counts the current row.  In this module ``order``
     lists plain ascending columns.
     """
-    local_w = Window.partitionBy(*_keys(keys), F.col(BUCKET)).orderBy(*order)
+    local_w, whole_w = _windows(keys, order)
     frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    out = df
+    out = df.withColumn("_rn", F.row_number().over(local_w))
     for name, value in sums.items():
-        out = out.withColumn(f"_local_{name}", F.coalesce(F.sum(value).over(frame), F.lit(0)))
-    totals = df.groupBy(*keys, BUCKET).agg(*[F.sum(v).alias(f"_tot_{n}") for n, v in sums.items()])
+        out = (out.withColumn(f"_local_{name}", F.coalesce(F.sum(value).over(frame), F.lit(0)))
+                  .withColumn(f"_tot_{name}", F.sum(value).over(whole_w)))
+    first = _with_carry(out, keys, {f"_tot_{n}": F.col(f"_tot_{n}") for n in sums})
     carry_w = Window.partitionBy(*_keys(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(*keys, BUCKET, *[
+    carry = first.select(*keys, BUCKET, *[
         F.coalesce(F.sum(f"_tot_{n}").over(carry_w), F.lit(0)).alias(f"_carry_{n}") for n in sums
     ])
-    out = out.join(carry, [*keys, BUCKET], "left")
+    out = out.drop(*[f"_tot_{n}" for n in sums]).join(carry, [*keys, BUCKET], "left")
     for name in sums:
         out = out.withColumn(name, F.col(f"_carry_{name}") + F.col(f"_local_{name}"))
-    return out.drop(*[f"_local_{n}" for n in sums], *[f"_carry_{n}" for n in sums])
+    return out.drop("_rn", *[f"_local_{n}" for n in sums], *[f"_carry_{n}" for n in sums])
 
 
 def row_numbers(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str,
                 start: int = 0) -> DataFrame:
     """Number rows per key in ``order`` from ``start`` (ties in ``order`` get
     distinct numbers in arbitrary order)."""
-    local_w = Window.partitionBy(*_keys(keys), F.col(BUCKET)).orderBy(*order)
-    out = df.withColumn("_local_rn", F.row_number().over(local_w))
-    counts = df.groupBy(*keys, BUCKET).agg(F.count(F.lit(1)).alias("_cnt"))
+    local_w, whole_w = _windows(keys, order)
+    out = df.withColumn("_rn", F.row_number().over(local_w)).withColumn("_cnt", F.count(F.lit(1)).over(whole_w))
+    first = _with_carry(out, keys, {"_cnt": F.col("_cnt")})
     carry_w = Window.partitionBy(*_keys(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    carry = counts.select(*keys, BUCKET, F.coalesce(F.sum("_cnt").over(carry_w), F.lit(0)).alias("_carry_rn"))
-    out = out.join(carry, [*keys, BUCKET], "left")
-    return (out.withColumn(name, (F.col("_carry_rn") + F.col("_local_rn") - 1 + start).cast("long"))
-               .drop("_local_rn", "_carry_rn"))
+    carry = first.select(*keys, BUCKET, F.coalesce(F.sum("_cnt").over(carry_w), F.lit(0)).alias("_carry_rn"))
+    out = out.drop("_cnt").join(carry, [*keys, BUCKET], "left")
+    return (out.withColumn(name, (F.col("_carry_rn") + F.col("_rn") - 1 + start).cast("long"))
+               .drop("_rn", "_carry_rn"))
 
 
 def previous_value(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
                    name: str) -> DataFrame:
     """Add ``name``: ``value`` of the previous row of the key in ``order``
     (null on the key's first row).  Rows tied in ``order`` must agree on ``value``."""
-    local_w = Window.partitionBy(*_keys(keys), F.col(BUCKET)).orderBy(*order)
-    out = df.withColumn("_prev_local", F.lag(F.struct(value.alias("v"))).over(local_w))
-    order_key = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    last = df.groupBy(*keys, BUCKET).agg(F.max_by(F.struct(value.alias("v")), order_key).alias("_last"))
-    carry_w = Window.partitionBy(*_keys(keys)).orderBy(BUCKET)
-    carry = last.select(*keys, BUCKET, F.lag("_last").over(carry_w).alias("_carry"))
-    out = out.join(carry, [*keys, BUCKET], "left")
+    local_w, whole_w = _windows(keys, order)
+    v = F.struct(value.alias("v"))
+    out = (df.withColumn("_rn", F.row_number().over(local_w))
+             .withColumn("_prev_local", F.lag(v).over(local_w))
+             .withColumn("_last", F.last(v).over(whole_w)))
+    first = _with_carry(out, keys, {"_last": F.col("_last")})
+    carry = first.select(*keys, BUCKET, F.lag("_last").over(Window.partitionBy(*_keys(keys)).orderBy(BUCKET))
+                         .alias("_carry"))
+    out = out.drop("_last").join(carry, [*keys, BUCKET], "left")
     return (out.withColumn(name, F.coalesce(F.col("_prev_local"), F.col("_carry"))["v"])
-               .drop("_prev_local", "_carry"))
+               .drop("_rn", "_prev_local", "_carry"))
 
 
 def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[Column], value: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the latest non-null ``value`` of the key at or before each
     row in ``order`` (a backward as-of lookup)."""
-    local_w = (Window.partitionBy(*_keys(keys), F.col(BUCKET)).orderBy(*order)
-               .rowsBetween(Window.unboundedPreceding, 0))
-    out = df.withColumn("_asof_local", F.last(value, ignorenulls=True).over(local_w))
-    order_key = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
-    last = (df.where(value.isNotNull()).groupBy(*keys, BUCKET)
-              .agg(F.max_by(value, order_key).alias("_last")))
-    buckets = df.select(*keys, BUCKET).distinct()
-    summary = buckets.join(last, [*keys, BUCKET], "left")
-    carry_w = (Window.partitionBy(*_keys(keys)).orderBy(BUCKET)
-               .rowsBetween(Window.unboundedPreceding, -1))
-    carry = summary.select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(carry_w).alias("_carry"))
-    out = out.join(carry, [*keys, BUCKET], "left")
+    local_w, whole_w = _windows(keys, order)
+    out = (df.withColumn("_rn", F.row_number().over(local_w))
+             .withColumn("_asof_local", F.last(value, ignorenulls=True)
+                         .over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_last", F.last(value, ignorenulls=True).over(whole_w)))
+    first = _with_carry(out, keys, {"_last": F.col("_last")})
+    carry_w = Window.partitionBy(*_keys(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    carry = first.select(*keys, BUCKET, F.last("_last", ignorenulls=True).over(carry_w).alias("_carry"))
+    out = out.drop("_last").join(carry, [*keys, BUCKET], "left")
     return (out.withColumn(name, F.coalesce(F.col("_asof_local"), F.col("_carry")))
-               .drop("_asof_local", "_carry"))
+               .drop("_rn", "_asof_local", "_carry"))
