@@ -51,12 +51,10 @@ def _windows(keys: Sequence[str], order: Sequence[Column]):
 
 
 def _with_carry(windowed: DataFrame, keys: Sequence[str], summary: dict[str, Column]) -> DataFrame:
-    """Join each row to a carry computed over one summary row per bucket.
-
-    The summary rows are the first row of each bucket in the already
-    windowed frame, so both branches share its shuffle (Spark reuses the
-    identical exchange) instead of recomputing the input.
-    """
+    """One summary row per bucket: the first row of each bucket in the
+    already windowed frame, so the summary branch and the row branch share
+    one shuffle (Spark reuses the identical exchange) instead of recomputing
+    the input."""
     first = windowed.where(F.col("_rn") == 1).select(*keys, BUCKET, *[c.alias(n) for n, c in summary.items()])
     return first
 

@@ -27,7 +27,7 @@ def messages(spark: SparkSession, root: str) -> DataFrame:
 
 def offset_span(spark: SparkSession, root: str) -> int:
     """Bucket width for per-pair ordering, from the offset column alone."""
-    return o.bucket_span(_frames(spark, root), "msg_offset")
+    return o.bucket_span(read_table(spark, root, "book_frames", spread=False), "msg_offset")
 
 
 def book_message_filter(spark: SparkSession, root: str) -> DataFrame:
@@ -77,9 +77,14 @@ def book_snapshots(spark: SparkSession, root: str, depth: int = 10, exchange: st
                                depth=depth, exchange=exchange)
 
 
-def book_at_time(spark: SparkSession, root: str, as_of="2026-03-03 12:00:00", depth: int = 10) -> DataFrame:
-    return book.book_at_time(messages(spark, root), read_table(spark, root, "pair_aliases"), as_of, depth,
-                             offset_span(spark, root))
+def book_at_time(spark: SparkSession, root: str, as_of=None, depth: int = 10) -> DataFrame:
+    """Books as of ``as_of``; by default the middle of the capture period."""
+    from pyspark.sql import functions as F
+    m = messages(spark, root)
+    if as_of is None:
+        bounds = m.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
+        as_of = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    return book.book_at_time(m, read_table(spark, root, "pair_aliases"), as_of, depth, offset_span(spark, root))
 
 
 def late_levels(spark: SparkSession, root: str, threshold_us: int = 1_000_000) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bookframe.operators import monitoring as mon
+from bookframe.operators import ordering as o
 from bookframe.operators import snapshots as snap
 from bookframe.sources.tables import read_table
 
@@ -61,7 +63,8 @@ def snapshot_freshness(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def sequence_audit(spark: SparkSession, root: str) -> DataFrame:
-    return mon.sequence_audit(_snapshots(spark, root))
+    plain = read_table(spark, root, "l2_snapshots", spread=False)
+    return mon.sequence_audit(_snapshots(spark, root), o.bucket_span(plain, F.unix_micros("timestamp")))
 
 
 def snapshot_quality(spark: SparkSession, root: str) -> DataFrame:

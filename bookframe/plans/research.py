@@ -23,17 +23,22 @@ def _snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _span(df: DataFrame) -> int:
+    """Bucket width of the snapshot time, from the plain scan of the table
+    (or from ``df`` itself when it is not a table scan)."""
     return o.bucket_span(df, F.unix_micros("timestamp"))
 
 
+def _table_span(spark: SparkSession, root: str) -> int:
+    return o.bucket_span(read_table(spark, root, "l2_snapshots", spread=False), F.unix_micros("timestamp"))
+
+
 def _series(spark: SparkSession, root: str, depth: int = DEPTH) -> DataFrame:
-    snaps = _snapshots(spark, root)
-    return se.feature_series(snaps, depth, _span(snaps))
+    return se.feature_series(_snapshots(spark, root), depth, _table_span(spark, root))
 
 
 def tick_index(spark: SparkSession, root: str) -> DataFrame:
     snaps = _snapshots(spark, root)
-    return se.tick_index(snaps, _span(snaps)).select("symbol", "tick", "timestamp", "sequence", "exchange", "n_rows")
+    return se.tick_index(snaps, _table_span(spark, root)).select("symbol", "tick", "timestamp", "sequence", "exchange", "n_rows")
 
 
 def rolling_zscore(spark: SparkSession, root: str, frame: int = FRAME, depth: int = DEPTH) -> DataFrame:
@@ -45,8 +50,7 @@ def expanding_zscore(spark: SparkSession, root: str, depth: int = DEPTH) -> Data
 
 
 def forward_return(spark: SparkSession, root: str, horizon: int = H) -> DataFrame:
-    snaps = _snapshots(spark, root)
-    return se.forward_return(snaps, horizon, _span(snaps))
+    return se.forward_return(_snapshots(spark, root), horizon, _table_span(spark, root))
 
 
 def sliding_windows(spark: SparkSession, root: str, window: int = W, frame: int = FRAME,
@@ -101,7 +105,7 @@ def target_stats(spark: SparkSession, root: str) -> DataFrame:
 def snapshot_quote_backtest(spark: SparkSession, root: str, latency_us: int = tr.DEFAULT_LATENCY_US) -> DataFrame:
     """Backtest ``trade_orders`` against quotes read off the stored snapshots."""
     snaps = _snapshots(spark, root)
-    quotes = materialize(tr.snapshot_quotes(se.tick_index(snaps, _span(snaps))))
+    quotes = materialize(tr.snapshot_quotes(se.tick_index(snaps, _table_span(spark, root))))
     orders = read_table(spark, root, "trade_orders")
     span = o.bucket_span(quotes, "ts_us")
     return tr.mark_to_market_pnl(tr.trade_ledger(quotes, orders, latency_us, span), tr.mark_price(quotes))

@@ -77,7 +77,8 @@ def l2_ingest_batch(spark: SparkSession, root: str, exchange: str = "kraken", de
     decoded = materialize(feed.decode(frames))
     feed.frame_rejects(decoded).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     msgs = feed.book_messages(decoded)
-    numbered = book.number_messages(msgs, o.bucket_span(frames, "msg_offset"))
+    numbered = book.number_messages(msgs, o.bucket_span(read_table(spark, root, "book_frames", spread=False),
+                                                        "msg_offset"))
     snaps = materialize(book.book_snapshots(numbered, book.level_intervals(numbered),
                                             read_table(spark, root, "pair_aliases"), depth=depth, exchange=exchange))
     sinks.write_snapshot_lines(snaps, os.path.join(out_dir, "store"), mode="overwrite")
@@ -88,7 +89,8 @@ def ingest_health_report(spark: SparkSession, root: str, as_of=None, out_dir: st
     """Write and return the per exchange and symbol health report."""
     out_dir = out_dir or run_dir(spark, "ingest_health")
     snaps = read_table(spark, root, "l2_snapshots")
-    report = mon.ingest_health(snaps, as_of, o.bucket_span(snaps, F.unix_micros("timestamp")))
+    plain = read_table(spark, root, "l2_snapshots", spread=False)
+    report = mon.ingest_health(snaps, as_of, o.bucket_span(plain, F.unix_micros("timestamp")))
     report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
     return spark.read.parquet(os.path.join(out_dir, "report"))
 

@@ -31,13 +31,21 @@ _SHIPPED_KEY = "spark.bookframe.shippedPackage"
 
 def ship_package(spark: SparkSession) -> None:
     """Zip this package once per session into the shared folder and add it to
-    the executors' Python path, so pandas kernels unpickle on any worker."""
+    the executors' Python path, so pandas kernels unpickle on any worker.
+
+    When the shared folder is not a mounted path (for example an object
+    store), the package is expected on the executors already, installed or
+    passed with ``--py-files``, and nothing is shipped."""
     if spark.conf.get(_SHIPPED_KEY, None):
         return
     import zipfile
 
+    base = shared_dir(spark)
+    if "://" in base and not base.startswith("file:"):
+        spark.conf.set(_SHIPPED_KEY, "preinstalled")
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = run_dir(spark, "package")
+    target = run_dir(spark, "package").removeprefix("file:")
     os.makedirs(target, exist_ok=True)
     zpath = os.path.join(target, "bookframe.zip")
     with zipfile.ZipFile(zpath, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -82,10 +82,31 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one capture table with its declared schema."""
+# Tables whose rows carry heavy per-row work (JSON decoding, array features).
+CPU_HEAVY = {"book_frames", "snapshot_lines", "l2_snapshots"}
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster when its scan yields fewer
+    partitions than there are task slots.
+
+    A small file of few row groups is scanned by as many tasks as it has row
+    groups, which leaves cores idle during per-row parsing.  A large input
+    already has more splits than slots, so it is left as it is and no
+    shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
+    """Read one capture table with its declared schema.  ``spread=False``
+    keeps the plain scan, for cheap column statistics."""
     configure(spark)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+    return spread_partitions(df) if (spread and name in CPU_HEAVY) else df
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
