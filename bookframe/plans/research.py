@@ -139,3 +139,70 @@ def score_windows(spark: SparkSession, root: str, weights_path: str | None = Non
     w = scoring.load_weights(weights_path) if weights_path else None
     return scoring.score_windows(training_samples(spark, root), w).select(
         "symbol", "tick", "timestamp", "target", "prediction")
+
+
+def _weights_table(spark: SparkSession, weights: dict, path: str) -> None:
+    rows = [(k, [float(x) for x in v.ravel()], list(v.shape)) for k, v in weights.items()]
+    spark.createDataFrame(rows, "name string, values array<double>, shape array<int>") \
+        .coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def read_weights(spark: SparkSession, path: str) -> dict:
+    """Weights stored by ``train_window_model`` (a small table, one row per array)."""
+    import numpy as np
+    return {r.name: np.array(r["values"], dtype=float).reshape(r.shape)
+            for r in spark.read.parquet(path).collect()}
+
+
+def train_window_model(spark: SparkSession, root: str, penalties=(0.0, 1e-4, 1e-3, 1e-2, 1e-1, 1.0),
+                       weights_path: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Fit the window model's output layer on the training split for each
+    ridge penalty, keep the one with the lowest validation loss, and store
+    its weights under ``out_dir``.  Returns one row per penalty."""
+    from bookframe.operators import scoring, training
+    out_dir = out_dir or run_dir(spark, "train_window_model")
+    base = scoring.load_weights(weights_path) if weights_path else scoring.init_weights()
+    s = materialize(_series(spark, root))
+    samples = se.samples(se.rolling_zscore(s, FRAME), s, W, H)
+    split = sp.holdout_split(sp.sample_index(s, W, H)).select("symbol", "tick", "split")
+    encoded = training.encode_windows(samples, base)
+    stats = {r.split: training.unpack(r.stats) for r in
+             training.window_stats(encoded.join(split, ["symbol", "tick"]), ["split"]).collect()}
+    tr_x, tr_y, tr_yy, tr_n = stats["train"]
+    va = stats.get("val")
+    rows = []
+    for lam in penalties:
+        coef = training.solve(tr_x, tr_y, lam)
+        val = training.mse(coef, *va) if va else float("nan")
+        rows.append((float(lam), training.mse(coef, tr_x, tr_y, tr_yy, tr_n), val, tr_n, va[3] if va else 0))
+    best = min(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] == rows[i][2] else float("inf"), i))
+    _weights_table(spark, training.with_head(base, training.solve(tr_x, tr_y, rows[best][0])),
+                   os.path.join(out_dir, "weights"))
+    return spark.createDataFrame(
+        [(*r, i == best) for i, r in enumerate(rows)],
+        "penalty double, train_mse double, val_mse double, n_train long, n_val long, chosen boolean")
+
+
+def walk_forward_training(spark: SparkSession, root: str, folds: int = 5, penalty: float = 1e-3,
+                          weights_path: str | None = None) -> DataFrame:
+    """Refit the output layer on each walk-forward fold's training samples
+    and report in- and out-of-sample error per fold, beside the error of
+    predicting zero."""
+    from bookframe.operators import scoring, training
+    base = scoring.load_weights(weights_path) if weights_path else scoring.init_weights()
+    s = materialize(_series(spark, root))
+    samples = se.samples(se.rolling_zscore(s, FRAME), s, W, H)
+    roles = sp.walk_forward_split(sp.sample_index(s, W, H), folds, H)
+    encoded = materialize(training.encode_windows(samples, base))
+    stats = {(r.fold, r.role): training.unpack(r.stats) for r in
+             training.window_stats(encoded.join(roles, ["symbol", "tick"]), ["fold", "role"]).collect()}
+    rows = []
+    for k in range(1, folds + 1):
+        tr_, te = stats.get((k, "train")), stats.get((k, "test"))
+        if tr_ is None or te is None or tr_[3] == 0:
+            rows.append((k, tr_[3] if tr_ else 0, te[3] if te else 0, None, None, None))
+            continue
+        coef = training.solve(tr_[0], tr_[1], penalty)
+        rows.append((k, tr_[3], te[3], training.mse(coef, *tr_), training.mse(coef, *te), te[2] / te[3]))
+    return spark.createDataFrame(rows, "fold int, n_train long, n_test long, train_mse double, test_mse double, "
+                                       "test_mse_zero double")

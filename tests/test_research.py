@@ -130,3 +130,40 @@ def test_purged_folds_never_overlap(spark):
         first_test = min(r.tick for r in wf if r.fold == k and r.role == "test")
         assert all(r.tick + 2 < first_test for r in wf if r.fold == k and r.role == "train")
     assert F is not None
+
+
+def test_walk_forward_blocks_follow_floor_bounds(spark):
+    series = se.feature_series(snapshots_df(spark, ramp_rows(20)), 10, 1 << 40)
+    samples = sp.sample_index(series, 2, 9)
+    assert samples.count() == 10
+    roles = sp.walk_forward_split(samples, 2, 9).collect()
+    test_ticks = {k: sorted(r.tick - 1 for r in roles if r.fold == k and r.role == "test") for k in (1, 2)}
+    assert test_ticks == {1: [3, 4, 5], 2: [6, 7, 8, 9]}
+
+
+def test_output_layer_fit_matches_direct_least_squares(spark):
+    import numpy as np
+    from bookframe.operators import scoring, training
+    series = se.feature_series(snapshots_df(spark, ramp_rows(50, replace_last_with=90)), 10, 1 << 40)
+    samples = se.samples(se.rolling_zscore(series, 256), series, 12, 3)
+    weights = scoring.init_weights(seed=5)
+    enc = training.encode_windows(samples, weights)
+    split = sp.holdout_split(sp.sample_index(series, 12, 3)).select("symbol", "tick", "split")
+    stats = {r.split: training.unpack(r.stats)
+             for r in training.window_stats(enc.join(split, ["symbol", "tick"]), ["split"]).collect()}
+    rows = enc.join(split, ["symbol", "tick"]).where("split = 'train'").collect()
+    h = np.array([r.h for r in rows])
+    y = np.array([r.target for r in rows])
+    xtx, xty, yy, n = stats["train"]
+    assert n == len(rows) == 26
+    assert np.allclose(xtx, h.T @ h) and np.allclose(xty, h.T @ y) and np.isclose(yy, y @ y)
+    coef = training.solve(xtx, xty, 1e-3)
+    reg = np.eye(h.shape[1]) * 1e-3
+    reg[-1, -1] = 0.0
+    aug_x = np.vstack([h, np.sqrt(reg)])
+    aug_y = np.concatenate([y, np.zeros(h.shape[1])])
+    direct = np.linalg.lstsq(aug_x, aug_y, rcond=None)[0]
+    assert np.allclose(h @ coef, h @ direct, atol=1e-6)
+    assert np.isclose(training.mse(coef, xtx, xty, yy, n), np.mean((h @ coef - y) ** 2))
+    window = np.stack([np.stack(list(w)) for w in samples.orderBy("tick").first().window])[None]
+    assert scoring.forward(weights, window).shape == (1,)
