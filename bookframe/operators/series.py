@@ -8,7 +8,7 @@ alone: ticks use the two-pass numbering, and the vector computations run per
 ``(symbol, chunk)`` of ``chunk`` ticks with the halo rows they need copied in
 (``N - 1`` rows before for a rolling frame, ``W - 1`` before and ``H`` after
 for windows and targets), or with a carry of earlier chunks' moments for the
-expanding frame.  Each chunk is one ``applyInPandas`` call working on NumPy
+expanding frame.  Each chunk is one ``applyInArrow`` (or ``applyInPandas``) call on NumPy
 arrays, so Python runs once per chunk, never per row.
 """
 
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +56,41 @@ def feature_series(snapshots: DataFrame, depth: int = 10, span: int | None = Non
     return tick_index(rows, span).select("symbol", "tick", "timestamp", "ref_price", "features", "n_rows")
 
 
+# --- Arrow helpers --------------------------------------------------------
+
+def _matrix(col) -> np.ndarray:
+    """A list column of equal-length double lists as an ``n x width`` array."""
+    arr = col.combine_chunks() if isinstance(col, pa.ChunkedArray) else col
+    if len(arr) == 0:
+        return np.zeros((0, 0))
+    width = len(arr[0])
+    return arr.flatten().to_numpy(zero_copy_only=False).reshape(len(arr), width)
+
+
+def _rows_list(mat: np.ndarray, dtype=np.float64) -> pa.ListArray:
+    """Rows of a 2-D array as an Arrow list column."""
+    n, width = mat.shape
+    offsets = pa.array(np.arange(0, n * width + 1, max(width, 1), dtype=np.int32)[: n + 1])
+    return pa.ListArray.from_arrays(offsets, pa.array(mat.astype(dtype).ravel()))
+
+
+def _windows_list(mat: np.ndarray, ends: np.ndarray, window: int, dtype) -> pa.ListArray:
+    """For each end index, rows ``end - window + 1 .. end`` as a list of lists."""
+    width = mat.shape[1]
+    idx = ends[:, None] - (window - 1) + np.arange(window)[None, :]
+    values = mat[idx].astype(dtype).ravel()
+    n = len(ends)
+    inner = pa.ListArray.from_arrays(pa.array(np.arange(0, n * window + 1, dtype=np.int64) * width, pa.int32()),
+                                     pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(np.arange(0, n + 1, dtype=np.int64) * window, pa.int32()), inner)
+
+
+def _sorted_by_tick(t: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    ticks = t.column("tick").to_numpy()
+    order = np.argsort(ticks, kind="stable")
+    return t.take(pa.array(order)), ticks[order]
+
+
 # --- z-scores -----------------------------------------------------------
 
 def _rolling_z(values: np.ndarray, frame: int) -> np.ndarray:
@@ -91,18 +127,18 @@ def rolling_zscore(series: DataFrame, frame: int = 256, chunk: int = DEFAULT_CHU
         return expanding_zscore(series, chunk)
     halo = frame - 1
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("tick")
-        c = int(pdf["chunk"].iloc[0])
-        z = _rolling_z(np.stack(pdf["features"].to_numpy()), frame)
-        own = (pdf["tick"].to_numpy() // chunk) == c
-        out = pdf.loc[own, ["symbol", "tick", "timestamp", "ref_price"]].copy()
-        out["z"] = pd.Series(z[own].tolist(), index=out.index, dtype=object)
-        return out
+    def kernel(t: pa.Table) -> pa.Table:
+        t, ticks = _sorted_by_tick(t)
+        c = t.column("chunk")[0].as_py()
+        z = _rolling_z(_matrix(t.column("features")), frame)
+        own = pa.array(np.nonzero(ticks // chunk == c)[0])
+        return pa.table({"symbol": t.column("symbol").take(own), "tick": t.column("tick").take(own),
+                         "timestamp": t.column("timestamp").take(own), "ref_price": t.column("ref_price").take(own),
+                         "z": _rows_list(z[own.to_numpy()])})
 
     rows = _chunk_copies(series.select("symbol", "tick", "timestamp", "ref_price", "features", "n_rows"),
                          chunk, halo, 0).drop("n_rows")
-    return rows.groupBy("symbol", "chunk").applyInPandas(kernel, _z_schema())
+    return rows.groupBy("symbol", "chunk").applyInArrow(kernel, _z_schema())
 
 
 def _moments(values: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
@@ -177,34 +213,33 @@ def expanding_zscore(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
 # --- windows and targets -------------------------------------------------
 
 def _window_kernel(window: int, horizon: int | None, chunk: int, as_float: bool):
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("tick")
-        c = int(pdf["chunk"].iloc[0])
-        ticks = pdf["tick"].to_numpy()
-        z = np.stack(pdf["z"].to_numpy())
-        n_rows = int(pdf["n_rows"].iloc[0])
-        first = int(ticks[0])
-        pos = ticks - first
+    def kernel(t: pa.Table) -> pa.Table:
+        t, ticks = _sorted_by_tick(t)
+        c = t.column("chunk")[0].as_py()
+        z = _matrix(t.column("z"))
+        n_rows = t.column("n_rows")[0].as_py()
         last_anchor = n_rows - 1 - (horizon or 0)
         anchors = np.nonzero((ticks // chunk == c) & (ticks >= window - 1) & (ticks <= last_anchor))[0]
-        if len(anchors) == 0:
-            return pd.DataFrame(columns=["symbol", "tick", "timestamp", "window", "target"])
         if as_float:
-            z = np.where(np.isfinite(z), z, 0.0).astype(np.float32)
-        wins = [z[pos[a] - window + 1: pos[a] + 1] for a in anchors]
-        out = pd.DataFrame({"symbol": pdf["symbol"].iloc[0], "tick": ticks[anchors],
-                            "timestamp": pdf["timestamp"].to_numpy()[anchors]})
-        out["window"] = [w.tolist() for w in wins]
+            z = np.where(np.isfinite(z), z, 0.0)
+        dtype = np.float32 if as_float else np.float64
+        if len(anchors) == 0:
+            z = np.zeros((0, max(z.shape[1], 1)))
+        ends = anchors
+        cols = {"symbol": t.column("symbol").take(pa.array(anchors)), "tick": t.column("tick").take(pa.array(anchors)),
+                "timestamp": t.column("timestamp").take(pa.array(anchors)),
+                "window": _windows_list(z, ends, window, dtype) if len(anchors) else
+                pa.array([], pa.list_(pa.list_(pa.from_numpy_dtype(dtype))))}
         if horizon is not None:
-            ref = pdf["ref_price"].to_numpy()
+            ref = t.column("ref_price").to_numpy()
             p0, p1 = ref[anchors], ref[anchors + horizon]
             with np.errstate(divide="ignore", invalid="ignore"):
                 tgt = p1 / p0 - 1.0
             tgt = np.where(np.isfinite(p0) & np.isfinite(p1) & (p0 != 0) & np.isfinite(tgt), tgt, 0.0)
-            out["target"] = tgt.astype(np.float32)
+            cols["target"] = pa.array(tgt.astype(np.float32))
         else:
-            out["target"] = None
-        return out
+            cols["target"] = pa.nulls(len(anchors), pa.float32())
+        return pa.table(cols)
     return kernel
 
 
@@ -214,7 +249,7 @@ def sliding_windows(zrows: DataFrame, series: DataFrame, window: int = 100,
     check_window(window)
     rows = zrows.join(series.select("symbol", "tick", "n_rows"), ["symbol", "tick"])
     rows = _chunk_copies(rows, chunk, 0, window - 1)
-    out = rows.groupBy("symbol", "chunk").applyInPandas(
+    out = rows.groupBy("symbol", "chunk").applyInArrow(
         _window_kernel(window, None, chunk, False),
         "symbol string, tick long, timestamp timestamp, window array<array<double>>, target float")
     return out.drop("target")
@@ -227,7 +262,7 @@ def samples(zrows: DataFrame, series: DataFrame, window: int = 100, horizon: int
     check_window(window, horizon)
     rows = zrows.join(series.select("symbol", "tick", "n_rows"), ["symbol", "tick"])
     rows = _chunk_copies(rows, chunk, horizon, window - 1)
-    return rows.groupBy("symbol", "chunk").applyInPandas(
+    return rows.groupBy("symbol", "chunk").applyInArrow(
         _window_kernel(window, horizon, chunk, True),
         "symbol string, tick long, timestamp timestamp, window array<array<float>>, target float")
 

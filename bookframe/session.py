@@ -92,10 +92,15 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df):
-    """Compute ``df`` once and cut its lineage with a reliable checkpoint in
-    the shared folder, so several consumers reuse it and a lost executor
-    does not recompute the whole upstream plan."""
+    """Compute ``df`` once into a Parquet table in the shared folder and
+    return a DataFrame reading it.
+
+    This cuts the lineage (a lost executor does not recompute the upstream
+    plan), lets several consumers reuse the result, and, unlike an RDD
+    checkpoint, computes the input a single time and keeps column pruning and
+    filter pushdown for the readers.
+    """
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    return df.checkpoint(eager=True)
+    path = run_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
