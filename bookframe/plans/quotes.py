@@ -133,3 +133,89 @@ SELECT exchange, symbol, count(*) AS n_rows,
        count(*) FILTER (WHERE sequence = 1 AND prev > 1) AS n_restarts,
        count(*) FILTER (WHERE sequence < prev AND NOT (sequence = 1 AND prev > 1)) AS n_backward
 FROM s GROUP BY ALL"""
+
+WEIGHTED_MID_SQL = """
+WITH t AS (
+  SELECT *, coalesce(list_sum(list_transform(list_concat(bids, asks), lambda x: x.volume)), 0) AS tot,
+         coalesce(list_sum(list_transform(list_concat(bids, asks), lambda x: x.price * x.volume)), 0) AS num
+  FROM l2_snapshots)
+SELECT exchange, symbol, timestamp, sequence,
+       CASE WHEN tot > 0 THEN num / tot ELSE (bids[1].price + asks[1].price) / 2 END AS weighted_mid
+FROM t"""
+
+QUOTE_METRICS_SQL = """
+WITH t AS (
+  SELECT *, coalesce(list_sum(list_transform(list_concat(bids, asks), lambda x: x.volume)), 0) AS tot,
+         coalesce(list_sum(list_transform(list_concat(bids, asks), lambda x: x.price * x.volume)), 0) AS num
+  FROM l2_snapshots)
+SELECT exchange, symbol, timestamp, sequence,
+       bids[1].price AS bid_price, bids[1].volume AS bid_volume, asks[1].price AS ask_price, asks[1].volume AS ask_volume,
+       asks[1].price - bids[1].price AS spread, (bids[1].price + asks[1].price) / 2 AS mid,
+       CASE WHEN tot > 0 THEN num / tot ELSE (bids[1].price + asks[1].price) / 2 END AS weighted_mid,
+       coalesce(len(bids) > 0 AND len(asks) > 0 AND NOT isnan(bids[1].price) AND NOT isnan(asks[1].price)
+                AND bids[1].price >= asks[1].price, false) AS is_crossed
+FROM t"""
+
+DEPTH_PAD_SQL = """
+SELECT exchange, symbol, timestamp, sequence,
+       list_resize(list_transform(bids, lambda x: x.price), 10, 0.0) AS bid_prices,
+       list_resize(list_transform(bids, lambda x: x.volume), 10, 0.0) AS bid_volumes,
+       list_resize(list_transform(asks, lambda x: x.price), 10, 0.0) AS ask_prices,
+       list_resize(list_transform(asks, lambda x: x.volume), 10, 0.0) AS ask_volumes
+FROM l2_snapshots"""
+
+REFERENCE_PRICE_SQL = """
+WITH lv AS (
+  SELECT *, list_concat(list_slice(bids, 1, 10), list_slice(asks, 1, 10)) AS l FROM l2_snapshots),
+w AS (
+  SELECT *,
+    coalesce(list_sum(list_transform(l, lambda x: CASE WHEN isfinite(x.price) AND x.price > 0
+                                                   AND x.volume > 0 AND NOT isnan(x.volume)
+                                              THEN x.volume ELSE 0.0 END)), 0) AS tot,
+    coalesce(list_sum(list_transform(l, lambda x: CASE WHEN isfinite(x.price) AND x.price > 0
+                                                   AND x.volume > 0 AND NOT isnan(x.volume)
+                                              THEN x.price * x.volume ELSE 0.0 END)), 0) AS num,
+    len(bids) > 0 AND len(asks) > 0 AND isfinite(bids[1].price) AND bids[1].price > 0
+      AND isfinite(asks[1].price) AND asks[1].price > 0 AS fb_ok
+  FROM lv)
+SELECT exchange, symbol, timestamp, sequence,
+       CASE WHEN tot > 0 THEN num / tot ELSE (bids[1].price + asks[1].price) / 2 END AS ref_price,
+       NOT (tot > 0) AS used_fallback
+FROM w WHERE tot > 0 OR fb_ok"""
+
+SNAPSHOT_QUALITY_SQL = """
+WITH lv AS (
+  SELECT *, list_concat(list_slice(bids, 1, 10), list_slice(asks, 1, 10)) AS l FROM l2_snapshots),
+w AS (
+  SELECT *,
+    coalesce(list_sum(list_transform(l, lambda x: CASE WHEN isfinite(x.price) AND x.price > 0
+                                                   AND x.volume > 0 AND NOT isnan(x.volume)
+                                              THEN x.volume ELSE 0.0 END)), 0) AS tot,
+    len(bids) > 0 AND len(asks) > 0 AND isfinite(bids[1].price) AND bids[1].price > 0
+      AND isfinite(asks[1].price) AND asks[1].price > 0 AS fb_ok
+  FROM lv)
+SELECT exchange, symbol, count(*) AS n_rows,
+       count(*) FILTER (WHERE len(bids) = 0) AS n_empty_bids,
+       count(*) FILTER (WHERE len(asks) = 0) AS n_empty_asks,
+       count(*) FILTER (WHERE list_bool_or(list_transform(list_concat(bids, asks),
+                                   lambda x: NOT (isfinite(x.price) AND x.price > 0)))) AS n_bad_price,
+       count(*) FILTER (WHERE list_bool_or(list_transform(list_concat(bids, asks),
+                                   lambda x: NOT (isfinite(x.volume) AND x.volume > 0)))) AS n_bad_volume,
+       count(*) FILTER (WHERE len(bids) > 0 AND len(asks) > 0 AND NOT isnan(bids[1].price)
+                          AND NOT isnan(asks[1].price) AND bids[1].price >= asks[1].price) AS n_crossed,
+       count(*) FILTER (WHERE NOT (tot > 0 OR fb_ok)) AS n_no_ref_price
+FROM w GROUP BY ALL"""
+
+SYMBOL_DAILY_SUMMARY_SQL = """
+SELECT exchange, symbol, CAST(timestamp AS DATE) AS day, count(*) AS n_snapshots,
+       min(timestamp) AS first_ts, max(timestamp) AS last_ts, min(sequence) AS min_sequence,
+       max(sequence) AS max_sequence,
+       count(DISTINCT (exchange, symbol, timestamp, bids, asks, sequence)) AS n_distinct,
+       count(*) FILTER (WHERE (len(bids) = 0) <> (len(asks) = 0)) AS n_one_sided
+FROM l2_snapshots GROUP BY ALL"""
+
+SNAPSHOT_FRESHNESS_SQL = """
+WITH a AS (SELECT max(timestamp) AS as_of FROM l2_snapshots)
+SELECT exchange, symbol, max(timestamp) AS latest_timestamp,
+       greatest(0, epoch_us(any_value(a.as_of)) - epoch_us(max(timestamp))) AS age_us
+FROM l2_snapshots, a WHERE timestamp <= a.as_of GROUP BY exchange, symbol"""

@@ -16,6 +16,13 @@ CASES = {
     "snapshot_rate": (quotes.snapshot_rate, quotes.SNAPSHOT_RATE_SQL),
     "spread_stats_hourly": (quotes.spread_stats_hourly, quotes.SPREAD_STATS_HOURLY_SQL),
     "sequence_audit": (quotes.sequence_audit, quotes.SEQUENCE_AUDIT_SQL),
+    "weighted_mid": (quotes.weighted_mid, quotes.WEIGHTED_MID_SQL),
+    "quote_metrics": (quotes.quote_metrics, quotes.QUOTE_METRICS_SQL),
+    "depth_pad": (quotes.depth_pad, quotes.DEPTH_PAD_SQL),
+    "reference_price": (quotes.reference_price, quotes.REFERENCE_PRICE_SQL),
+    "snapshot_quality": (quotes.snapshot_quality, quotes.SNAPSHOT_QUALITY_SQL),
+    "symbol_daily_summary": (quotes.symbol_daily_summary, quotes.SYMBOL_DAILY_SUMMARY_SQL),
+    "snapshot_freshness": (quotes.snapshot_freshness, quotes.SNAPSHOT_FRESHNESS_SQL),
     "mark_price": (trades.mark_price, trades.MARK_PRICE_SQL),
     "order_quote_asof": (trades.order_quote_asof, trades.ORDER_QUOTE_ASOF_SQL),
     "trade_ledger": (trades.trade_ledger, trades.TRADE_LEDGER_SQL),
@@ -28,6 +35,10 @@ CASES = {
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if type(v).__name__ == "date":
+        return v.isoformat()
     if hasattr(v, "timestamp"):
         return round(v.replace(tzinfo=None).timestamp() * 1e6) if v.tzinfo is None else round(v.timestamp() * 1e6)
     if isinstance(v, float):
@@ -50,6 +61,9 @@ def _close(a, b):
             if isinstance(x, float) and isinstance(y, float):
                 if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
                     return False
+            elif isinstance(x, tuple) and isinstance(y, tuple):
+                if not _close([x], [y]):
+                    return False
             elif x != y:
                 return False
     return True
