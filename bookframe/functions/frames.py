@@ -117,4 +117,6 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
             .withColumn("_first_bad", F.expr(first_bad))
             .withColumn("_kept", F.expr(kept))
             .withColumn("_emitted", F.expr(emitted))
-            .select(*cols, F.expr(msg).alias("msg")))
+            # A one-row generator: filters on the decoded fields cannot be
+            # pushed below it, so the decoding runs once per frame.
+            .select(*cols, F.explode(F.array(F.expr(msg))).alias("msg")))

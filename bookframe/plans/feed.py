@@ -16,13 +16,30 @@ def _frames(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decoded(spark: SparkSession, root: str) -> DataFrame:
-    return feed.decode(_frames(spark, root))
+    """Every frame decoded, redelivered copies included.  Jobs remove copies
+    after narrowing to their own columns, so the deduplicating shuffle moves
+    small rows rather than level arrays."""
+    return feed.decode(_frames(spark, root), dedupe=False)
+
+
+def _narrow_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted messages' scalar fields, each offset once."""
+    return (feed.book_messages(decoded(spark, root))
+            .select("msg_offset", "received_at", "pair", "channel", "n_payloads", "rejected", "event_time",
+                    "has_level_time")
+            .dropDuplicates(["msg_offset"]))
 
 
 def messages(spark: SparkSession, root: str) -> DataFrame:
-    """Accepted book messages, decoded once and checkpointed: the book jobs
-    read them several times."""
-    return materialize(feed.book_messages(decoded(spark, root)))
+    """Accepted book messages with their levels, each offset once, decoded
+    once and stored: the jobs read them several times."""
+    return materialize(feed.book_messages(feed.decode(_frames(spark, root))))
+
+
+def raw_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted book messages with redelivered copies still in, stored once.
+    The book rebuild removes copies inside its own numbering shuffle."""
+    return materialize(feed.book_messages(feed.decode(_frames(spark, root), dedupe=False)))
 
 
 def offset_span(spark: SparkSession, root: str) -> int:
@@ -31,7 +48,7 @@ def offset_span(spark: SparkSession, root: str) -> int:
 
 
 def book_message_filter(spark: SparkSession, root: str) -> DataFrame:
-    return feed.book_message_filter(decoded(spark, root))
+    return _narrow_messages(spark, root).select("msg_offset", "received_at", "pair", "channel", "n_payloads")
 
 
 def book_delta_explode(spark: SparkSession, root: str) -> DataFrame:
@@ -39,24 +56,24 @@ def book_delta_explode(spark: SparkSession, root: str) -> DataFrame:
 
 
 def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return feed.frame_rejects(decoded(spark, root))
+    return feed.frame_rejects(decoded(spark, root)).dropDuplicates(["msg_offset"])
 
 
 def message_event_time(spark: SparkSession, root: str) -> DataFrame:
-    return feed.message_event_time(messages(spark, root))
+    return feed.message_event_time(_narrow_messages(spark, root))
 
 
 def symbol_normalize(spark: SparkSession, root: str) -> DataFrame:
-    return feed.symbol_normalize(messages(spark, root), read_table(spark, root, "pair_aliases"))
+    return feed.symbol_normalize(_narrow_messages(spark, root), read_table(spark, root, "pair_aliases"))
 
 
 def subscription_filter(spark: SparkSession, root: str) -> DataFrame:
-    return feed.subscription_filter(messages(spark, root), read_table(spark, root, "watchlists"),
+    return feed.subscription_filter(_narrow_messages(spark, root), read_table(spark, root, "watchlists"),
                                     read_table(spark, root, "symbol_routes"))
 
 
 def numbered_messages(spark: SparkSession, root: str) -> DataFrame:
-    return book.number_messages(messages(spark, root), offset_span(spark, root))
+    return book.number_messages(raw_messages(spark, root), offset_span(spark, root))
 
 
 def book_reset_epochs(spark: SparkSession, root: str) -> DataFrame:
@@ -80,7 +97,7 @@ def book_snapshots(spark: SparkSession, root: str, depth: int = 10, exchange: st
 def book_at_time(spark: SparkSession, root: str, as_of=None, depth: int = 10) -> DataFrame:
     """Books as of ``as_of``; by default the middle of the capture period."""
     from pyspark.sql import functions as F
-    m = messages(spark, root)
+    m = raw_messages(spark, root)
     if as_of is None:
         bounds = m.agg(F.min("received_at").alias("lo"), F.max("received_at").alias("hi")).first()
         as_of = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
@@ -89,12 +106,12 @@ def book_at_time(spark: SparkSession, root: str, as_of=None, depth: int = 10) ->
 
 def late_levels(spark: SparkSession, root: str, threshold_us: int = 1_000_000) -> DataFrame:
     from bookframe.operators.monitoring import late_levels as op
-    return op(feed.message_event_time(messages(spark, root)), threshold_us)
+    return op(feed.message_event_time(_narrow_messages(spark, root)), threshold_us)
 
 
 def event_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
     from bookframe.operators.monitoring import event_lag_quantiles as op
-    return op(feed.message_event_time(messages(spark, root)))
+    return op(feed.message_event_time(_narrow_messages(spark, root)))
 
 
 def distinct_price_levels(spark: SparkSession, root: str) -> DataFrame:
@@ -104,7 +121,7 @@ def distinct_price_levels(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_pairs(spark: SparkSession, root: str, threshold: float = 0.02) -> DataFrame:
     from bookframe.operators.monitoring import heavy_pairs as op
-    return op(messages(spark, root), threshold)
+    return op(_narrow_messages(spark, root), threshold)
 
 
 def pair_book_split(spark: SparkSession, root: str) -> DataFrame:
@@ -114,11 +131,10 @@ def pair_book_split(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_message_rate(spark: SparkSession, root: str, depth: int = 10) -> DataFrame:
     from bookframe.operators.monitoring import feed_message_rate as op
-    m = messages(spark, root)
-    numbered = book.number_messages(m, offset_span(spark, root))
+    numbered = book.number_messages(raw_messages(spark, root), offset_span(spark, root))
     snaps = book.book_snapshots(numbered, book.level_intervals(numbered), read_table(spark, root, "pair_aliases"),
                                 depth=depth)
-    return op(m, snaps)
+    return op(_narrow_messages(spark, root), snaps)
 
 
 def subscribed_snapshots(spark: SparkSession, root: str, list_name: str = "default", depth: int = 10,
@@ -129,7 +145,7 @@ def subscribed_snapshots(spark: SparkSession, root: str, list_name: str = "defau
     from pyspark.sql import functions as F
     wanted = (feed.requested_pairs(read_table(spark, root, "watchlists"), read_table(spark, root, "symbol_routes"))
               .where(F.col("list_name") == list_name).select("pair").distinct())
-    m = messages(spark, root).join(wanted, "pair", "left_semi")
+    m = raw_messages(spark, root).join(wanted, "pair", "left_semi")
     numbered = book.number_messages(m, offset_span(spark, root))
     return book.book_snapshots(numbered, book.level_intervals(numbered), read_table(spark, root, "pair_aliases"),
                                depth=depth, exchange=exchange)

@@ -74,8 +74,9 @@ def l2_ingest_batch(spark: SparkSession, root: str, exchange: str = "kraken", de
     are overwritten dynamically, so a rerun leaves the same store."""
     out_dir = out_dir or run_dir(spark, "l2_ingest")
     frames = read_table(spark, root, "book_frames")
-    decoded = materialize(feed.decode(frames))
-    feed.frame_rejects(decoded).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    decoded = materialize(feed.decode(frames, dedupe=False))
+    feed.frame_rejects(decoded).dropDuplicates(["msg_offset"]).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "quarantine"))
     msgs = feed.book_messages(decoded)
     numbered = book.number_messages(msgs, o.bucket_span(read_table(spark, root, "book_frames", spread=False),
                                                         "msg_offset"))
