@@ -130,3 +130,13 @@ def last_non_null(df: DataFrame, keys: Sequence[str], order: Sequence[Column], v
     out = out.drop("_last").join(carry, [*keys, BUCKET], "left")
     return (out.withColumn(name, F.coalesce(F.col("_asof_local"), F.col("_carry")))
                .drop("_rn", "_asof_local", "_carry"))
+
+
+def distinct_in_buckets(df: DataFrame, keys: Sequence[str], ids: Sequence[str]) -> DataFrame:
+    """Keep one row per ``keys + bucket + ids``, for inputs whose repeated
+    rows are exact copies.  The rows are shuffled by ``keys`` and bucket, the
+    partitioning the running computations that follow need anyway, so the
+    deduplication costs no extra shuffle."""
+    part = df.repartition(*_keys(keys), F.col(BUCKET))
+    w = Window.partitionBy(*_keys(keys), F.col(BUCKET), *[F.col(i) for i in ids]).orderBy(*[F.col(i) for i in ids])
+    return part.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")

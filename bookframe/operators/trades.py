@@ -30,49 +30,61 @@ def distinct_orders(orders: DataFrame) -> DataFrame:
     return orders.dropDuplicates(["order_id"])
 
 
-def _timeline(quotes: DataFrame, probes: DataFrame, span: int) -> DataFrame:
-    """Quotes and probe rows (``symbol, ts_us, event_id``) in one table, with
-    the tie order: quotes first, by ``quote_seq``, then probes by id."""
+def _timeline(quotes: DataFrame, probes: DataFrame, span: int, probe_cols: list[str]) -> DataFrame:
+    """Quotes and probe rows (``symbol, ts_us, event_id`` plus ``probe_cols``)
+    in one table, bucketed by time, with repeated copies removed inside the
+    ``(symbol, bucket)`` shuffle.  Tie order: quotes first by ``quote_seq``,
+    then probes by id."""
     q = quotes.select("symbol", "ts_us", F.lit(0).alias("kind_ord"), F.col("quote_seq").alias("event_id"),
                       F.struct(*QUOTE_FIELDS).alias("quote"))
+    quote_type = q.schema["quote"].dataType
+    for c in probe_cols:
+        q = q.withColumn(c, F.lit(None).cast(probes.schema[c].dataType))
     p = probes.select("symbol", "ts_us", F.lit(1).alias("kind_ord"), "event_id",
-                      F.lit(None).cast(q.schema["quote"].dataType).alias("quote"))
-    return o.with_bucket(q.unionByName(p), F.col("ts_us"), span)
+                      F.lit(None).cast(quote_type).alias("quote"), *probe_cols)
+    t = o.with_bucket(q.unionByName(p), F.col("ts_us"), span)
+    return o.distinct_in_buckets(t, ["symbol"], ["kind_ord", "event_id"])
 
 
 def _span(quotes: DataFrame, span: int | None) -> int:
     return span or o.bucket_span(quotes, "ts_us")
 
 
-def asof_quote(quotes: DataFrame, probes: DataFrame, span: int | None = None) -> DataFrame:
-    """For each probe ``(symbol, ts_us, event_id)`` the latest quote of the
-    same symbol at or before ``ts_us`` (a quote at the same microsecond
-    counts), as struct column ``quote`` (null without one)."""
-    t = _timeline(quotes, probes, _span(quotes, span))
+def asof_quote(quotes: DataFrame, probes: DataFrame, span: int | None = None,
+               probe_cols: list[str] | None = None) -> DataFrame:
+    """For each distinct probe ``(symbol, ts_us, event_id)`` the latest quote
+    of the same symbol at or before ``ts_us`` (a quote at the same
+    microsecond counts), as struct column ``quote`` (null without one), with
+    the probe's own ``probe_cols`` carried along."""
+    cols = probe_cols or []
+    t = _timeline(quotes, probes, _span(quotes, span), cols)
     order = [F.col("ts_us"), F.col("kind_ord"), F.col("event_id")]
     t = o.last_non_null(t, ["symbol"], order, F.col("quote"), "asof")
-    return t.where(F.col("kind_ord") == 1).select("event_id", F.col("asof").alias("quote"))
+    return t.where(F.col("kind_ord") == 1).select("event_id", "symbol", "ts_us", F.col("asof").alias("quote"), *cols)
 
 
 def event_timeline(quotes: DataFrame, orders: DataFrame, span: int | None = None) -> DataFrame:
     """Quotes and orders of each symbol in one ranked sequence."""
-    q = distinct_quotes(quotes).select("symbol", "ts_us", F.lit("quote").alias("kind"), F.lit(0).alias("kind_ord"),
-                                       F.col("quote_seq").alias("event_id"))
-    od = distinct_orders(orders).select("symbol", "ts_us", F.lit("order").alias("kind"), F.lit(1).alias("kind_ord"),
-                                        F.col("order_id").alias("event_id"))
+    q = quotes.select("symbol", "ts_us", F.lit("quote").alias("kind"), F.lit(0).alias("kind_ord"),
+                      F.col("quote_seq").alias("event_id"))
+    od = orders.select("symbol", "ts_us", F.lit("order").alias("kind"), F.lit(1).alias("kind_ord"),
+                       F.col("order_id").alias("event_id"))
     t = o.with_bucket(q.unionByName(od), F.col("ts_us"), _span(quotes, span))
+    t = o.distinct_in_buckets(t, ["symbol"], ["kind_ord", "event_id"])
     t = o.row_numbers(t, ["symbol"], [F.col("ts_us"), F.col("kind_ord"), F.col("event_id")], "event_rank", start=1)
     return t.select("symbol", "ts_us", "kind", "event_id", "event_rank")
 
 
+def _order_probes(orders: DataFrame) -> DataFrame:
+    return orders.select("symbol", "ts_us", F.col("order_id").alias("event_id"), "side", "quantity")
+
+
 def order_quote_asof(quotes: DataFrame, orders: DataFrame, span: int | None = None) -> DataFrame:
     """Each distinct order with its prevailing quote's fields and ``has_quote``."""
-    od = distinct_orders(orders)
-    probes = od.select("symbol", "ts_us", F.col("order_id").alias("event_id"))
-    asof = asof_quote(distinct_quotes(quotes), probes, span).withColumnRenamed("event_id", "order_id")
-    return (od.join(asof, "order_id", "left")
-            .select("order_id", "symbol", "ts_us", *[F.col(f"quote.{c}").alias(c) for c in QUOTE_FIELDS],
-                    F.col("quote").isNotNull().alias("has_quote")))
+    a = asof_quote(quotes, _order_probes(orders), span)
+    return a.select(F.col("event_id").alias("order_id"), "symbol", "ts_us",
+                    *[F.col(f"quote.{c}").alias(c) for c in QUOTE_FIELDS],
+                    F.col("quote").isNotNull().alias("has_quote"))
 
 
 def fill_price(side: Column, bid: Column, ask: Column) -> Column:
@@ -87,14 +99,14 @@ def trade_ledger(quotes: DataFrame, orders: DataFrame, latency_us: int = DEFAULT
     """Fill every order with a side and quantity, in full, at the quote
     prevailing at order time; the fill is stamped ``latency_us`` later.
     Without a quote the price is 0 and ``has_quote`` is false."""
-    a = order_quote_asof(quotes, orders.where(F.col("side").isNotNull() & F.col("quantity").isNotNull()), span)
-    od = distinct_orders(orders).select("order_id", "side", "quantity")
-    price = F.when(F.col("has_quote"), fill_price(F.col("side"), F.col("bid_price"), F.col("ask_price"))) \
+    valid = orders.where(F.col("side").isNotNull() & F.col("quantity").isNotNull())
+    a = asof_quote(quotes, _order_probes(valid), span, ["side", "quantity"])
+    has = F.col("quote").isNotNull()
+    price = F.when(has, fill_price(F.col("side"), F.col("quote.bid_price"), F.col("quote.ask_price"))) \
         .otherwise(F.lit(0.0))
-    return (a.join(od, "order_id")
-            .select("order_id", "symbol", F.col("ts_us").alias("order_ts_us"),
+    return a.select(F.col("event_id").alias("order_id"), "symbol", F.col("ts_us").alias("order_ts_us"),
                     (F.col("ts_us") + F.lit(latency_us)).alias("fill_ts_us"), "side", "quantity",
-                    price.alias("price"), "has_quote"))
+                    price.alias("price"), has.alias("has_quote"))
 
 
 def position_cash(ledger: DataFrame, span: int | None = None) -> DataFrame:
@@ -110,8 +122,7 @@ def position_cash(ledger: DataFrame, span: int | None = None) -> DataFrame:
 
 def mark_price(quotes: DataFrame) -> DataFrame:
     """Mark per symbol from its last quote: the mid, else the positive side, else 0."""
-    q = distinct_quotes(quotes)
-    last = q.groupBy("symbol").agg(F.max_by(F.struct("ts_us", "quote_seq", "bid_price", "ask_price"),
+    last = quotes.groupBy("symbol").agg(F.max_by(F.struct("ts_us", "quote_seq", "bid_price", "ask_price"),
                                             F.struct("ts_us", "quote_seq")).alias("l"))
     b, a = F.col("l.bid_price"), F.col("l.ask_price")
     mark = (F.when((b > 0) & (a > 0), (b + a) / 2).when(b > 0, b).when(a > 0, a).otherwise(F.lit(0.0)))
@@ -137,18 +148,18 @@ def mark_to_market_pnl(ledger: DataFrame, marks: DataFrame) -> DataFrame:
 
 def fill_slippage(quotes: DataFrame, ledger: DataFrame, span: int | None = None) -> DataFrame:
     """Signed cost of each priced fill against the mid at order time and at fill time."""
-    q = distinct_quotes(quotes)
     fills = ledger.where(F.col("has_quote"))
-    at_order = asof_quote(q, fills.select("symbol", F.col("order_ts_us").alias("ts_us"),
-                                          F.col("order_id").alias("event_id")), span)
-    at_fill = asof_quote(q, fills.select("symbol", F.col("fill_ts_us").alias("ts_us"),
-                                         F.col("order_id").alias("event_id")), span)
+    at_order = asof_quote(quotes, fills.select("symbol", F.col("order_ts_us").alias("ts_us"),
+                                               F.col("order_id").alias("event_id"), "side", "price"),
+                          span, ["side", "price"])
+    at_fill = asof_quote(quotes, fills.select("symbol", F.col("fill_ts_us").alias("ts_us"),
+                                              F.col("order_id").alias("event_id")), span)
 
     def mid(c: str) -> Column:
         b, a = F.col(f"{c}.bid_price"), F.col(f"{c}.ask_price")
         return F.when((b > 0) & (a > 0), (b + a) / 2)
 
-    out = (fills.join(at_order.select(F.col("event_id").alias("order_id"), F.col("quote").alias("qo")), "order_id")
+    out = (at_order.select(F.col("event_id").alias("order_id"), "symbol", "side", "price", F.col("quote").alias("qo"))
            .join(at_fill.select(F.col("event_id").alias("order_id"), F.col("quote").alias("qf")), "order_id")
            .select("order_id", "symbol", "side", "price", mid("qo").alias("mid_order"), mid("qf").alias("mid_fill")))
     return (out.withColumn("slip_order", F.col("side") * (F.col("price") - F.col("mid_order")))
@@ -159,9 +170,8 @@ def order_validation(quotes: DataFrame, orders: DataFrame, span: int | None = No
     """Orders the backtest cannot price sensibly, one row per order and reason."""
     repeated = (orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
                 .select("order_id", F.lit(True).alias("_repeated")))
-    q = distinct_quotes(quotes)
-    known = q.select("symbol").distinct().withColumn("_known", F.lit(True))
-    asof = order_quote_asof(q, orders, span).select("order_id", "has_quote")
+    known = quotes.select("symbol").distinct().withColumn("_known", F.lit(True))
+    asof = order_quote_asof(quotes, orders, span).select("order_id", "has_quote")
     od = (distinct_orders(orders).join(repeated, "order_id", "left").join(known, "symbol", "left")
           .join(asof, "order_id", "left"))
     reasons = F.array(
