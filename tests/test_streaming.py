@@ -31,3 +31,15 @@ def test_stream_pnl_equals_batch(spark, out_dir):
     def rounded(df):
         return df.select("symbol", "n_fills", *[F.round(c, 6).alias(c) for c in ("position", "cash", "mark", "pnl")])
     assert _same(rounded(got), rounded(want))
+
+
+def test_ingest_stream_store_holds_each_snapshot_once(spark, out_dir):
+    import os
+    from bookframe.plans.storage import stored_line_keys
+    root = sf_dir("sf0.001")
+    snaps = streams.l2_ingest_stream(spark, root, out_dir=out_dir)
+    keys = stored_line_keys(spark, os.path.join(out_dir, "store"))
+    assert keys.count() == snaps.count() == feed.book_snapshots(spark, root).count()
+    assert snaps.groupBy("pair", "msg_offset").count().where("count > 1").count() == 0
+    quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine"))
+    assert quarantine.count() == feed.frame_rejects(spark, root).count() > 0
