@@ -121,8 +121,8 @@ def feature_table_build(spark: SparkSession, root: str, out_dir: str | None = No
     z = se.rolling_zscore(s, frame).select("symbol", "tick", "z")
     rows = (s.join(z, ["symbol", "tick"]).withColumn("day", F.to_date("timestamp"))
             .select("symbol", "tick", "timestamp", "ref_price", "features", "z", "day"))
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rows.write.mode("overwrite").partitionBy("symbol", "day").parquet(out_dir)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("symbol", "day").parquet(out_dir)
     return spark.read.parquet(out_dir).select("symbol", "tick", "timestamp", "ref_price", "features", "z")
 
 

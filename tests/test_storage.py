@@ -63,3 +63,16 @@ def test_upsert_is_idempotent(spark, out_dir):
     keys = ["exchange", "symbol", "timestamp", "sequence"]
     assert once.count() == snaps.select(*keys).distinct().count()
     assert once.groupBy(*keys).count().where("count > 1").count() == 0
+
+
+def test_reruns_leave_the_same_outputs(spark, out_dir):
+    from bookframe.plans import research
+    root = sf_dir("sf0.001")
+    first = research.feature_table_build(spark, root, out_dir=os.path.join(out_dir, "features")).count()
+    again = research.feature_table_build(spark, root, out_dir=os.path.join(out_dir, "features")).count()
+    assert first == again > 0
+    ingest = os.path.join(out_dir, "ingest")
+    snaps = storage.l2_ingest_batch(spark, root, out_dir=ingest).count()
+    storage.l2_ingest_batch(spark, root, out_dir=ingest)
+    lines = storage.stored_line_keys(spark, os.path.join(ingest, "store"))
+    assert lines.count() == snaps > 0
