@@ -94,7 +94,7 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     typed = """transform(_emitted, e -> named_struct(
         'payload_pos', e.payload_pos, 'is_reset', e.is_reset, 'side', e.side, 'level_pos', e.level_pos,
         'price', CAST(e.p_s AS DOUBLE), 'volume', CAST(e.v_s AS DOUBLE),
-        'level_ts', CASE WHEN e.has_t THEN timestamp_micros(CAST(CAST(e.t_s AS DECIMAL(38, 9)) * 1000000 AS BIGINT)) END))"""
+        'level_ts', CASE WHEN e.has_t THEN timestamp_micros(try_cast(try_cast(e.t_s AS DECIMAL(38, 9)) * 1000000 AS BIGINT)) END))"""
     resets = "transform(filter(_kept, e -> e.side IS NULL), e -> e.is_reset)"
     msg = f"""
       CASE WHEN _v IS NULL THEN named_struct('status', '{FRAME_STATUS_NOT_JSON}', 'pair', CAST(NULL AS STRING),

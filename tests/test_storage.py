@@ -35,15 +35,16 @@ def test_scan_handles_level_forms_offsets_and_blank_lines(spark):
         ("d/x_a_l2_20260302.jsonl", 3, '{"exchange":"x","symbol":"A","timestamp":"2026-03-02T00:00:00Z",'
                                        '"bids":[],"ask_levels":[]}'),
         ("d/x_a_l2_20260302.jsonl", 4, '{"exchange":"x","symbol":"A","times'),
+        ("d/x_a_l2_20260302.jsonl", 5, '{"exchange":"x","symbol":"A","timestamp":"yesterday","bids":[],"asks":[]}'),
     ], "file_name string, line_no long, line string")
     good, bad = sf.snapshot_scan(lines, "quarantine")
     g = good.collect()
     assert len(g) == 1 and g[0].sequence == 0
     assert g[0].bids[0]["price"] == 1.5 and str(g[0].asks[0]["price"]) == "nan"
     assert g[0].timestamp.isoformat().startswith("2026-03-01T23:00:00.000123")
-    assert {r.line_no for r in bad.collect()} == {3, 4}
+    assert {r.line_no: r.reason for r in bad.collect()} == {3: "missing_asks", 4: "invalid_json", 5: "bad_timestamp"}
     audit = sf.snapshot_file_audit(lines).first()
-    assert (audit.n_lines, audit.n_blank, audit.n_bad, audit.n_good) == (4, 1, 2, 1)
+    assert (audit.n_lines, audit.n_blank, audit.n_bad, audit.n_good) == (5, 1, 3, 1)
     assert audit.n_no_sequence == 1 and audit.n_array_levels == 1 and audit.n_day_mismatch == 1
     try:
         sf.snapshot_scan(lines, "fail")[0].collect()
