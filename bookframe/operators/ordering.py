@@ -60,12 +60,14 @@ def _with_carry(windowed: DataFrame, keys: Sequence[str], summary: dict[str, Col
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
-                 sums: dict[str, Column], inclusive: bool = True) -> DataFrame:
+                 sums: dict[str, Column], inclusive: bool = True, key_totals: bool = False) -> DataFrame:
     """Add running totals of ``sums`` per key in ``order``.
 
     ``df`` must carry the bucket column, and the bucket must not decrease along
-    ``order``.  ``inclusive`` counts the current row.  In this module ``order``
-    lists plain ascending columns.
+    ``order``.  ``inclusive`` counts the current row.  With ``key_totals``
+    each row also gets ``<name>_key_total``, the key's grand total, taken from
+    the same per-bucket summary.  In this module ``order`` lists plain
+    ascending columns.
     """
     local_w, whole_w = _windows(keys, order)
     frame = local_w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
@@ -75,9 +77,11 @@ def running_sums(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                   .withColumn(f"_tot_{name}", F.sum(value).over(whole_w)))
     first = _with_carry(out, keys, {f"_tot_{n}": F.col(f"_tot_{n}") for n in sums})
     carry_w = Window.partitionBy(*_keys(keys)).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    key_w = Window.partitionBy(*_keys(keys))
+    extra = [F.sum(f"_tot_{n}").over(key_w).alias(f"{n}_key_total") for n in sums] if key_totals else []
     carry = first.select(*keys, BUCKET, *[
         F.coalesce(F.sum(f"_tot_{n}").over(carry_w), F.lit(0)).alias(f"_carry_{n}") for n in sums
-    ])
+    ], *extra)
     out = out.drop(*[f"_tot_{n}" for n in sums]).join(carry, [*keys, BUCKET], "left")
     for name in sums:
         out = out.withColumn(name, F.col(f"_carry_{name}") + F.col(f"_local_{name}"))
