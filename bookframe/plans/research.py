@@ -206,3 +206,20 @@ def walk_forward_training(spark: SparkSession, root: str, folds: int = 5, penalt
         rows.append((k, tr_[3], te[3], training.mse(coef, *tr_), training.mse(coef, *te), te[2] / te[3]))
     return spark.createDataFrame(rows, "fold int, n_train long, n_test long, train_mse double, test_mse double, "
                                        "test_mse_zero double")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+SAMPLE_COUNTS_SQL = """
+WITH lv AS (
+  SELECT *, list_concat(list_slice(bids, 1, 10), list_slice(asks, 1, 10)) AS l FROM l2_snapshots),
+w AS (
+  SELECT symbol,
+    coalesce(list_sum(list_transform(l, lambda x: CASE WHEN isfinite(x.price) AND x.price > 0
+                                                       AND x.volume > 0 AND NOT isnan(x.volume)
+                                                  THEN x.volume ELSE 0.0 END)), 0) AS tot,
+    len(bids) > 0 AND len(asks) > 0 AND isfinite(bids[1].price) AND bids[1].price > 0
+      AND isfinite(asks[1].price) AND asks[1].price > 0 AS fb_ok
+  FROM lv)
+SELECT symbol, count(*) AS n_rows, greatest(count(*) - 100 - 10 + 1, 0) AS n_samples
+FROM w WHERE tot > 0 OR fb_ok GROUP BY symbol"""

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from bookframe.plans import quotes, trades
+from bookframe.plans import quotes, research, trades
 from conftest import sf_dir
 
 CASES = {
@@ -29,6 +29,7 @@ CASES = {
     "mark_to_market_pnl": (trades.mark_to_market_pnl, trades.MARK_TO_MARKET_PNL_SQL),
     "event_timeline": (trades.event_timeline, trades.EVENT_TIMELINE_SQL),
     "position_cash": (trades.position_cash, trades.POSITION_CASH_SQL),
+    "sample_counts": (research.sample_counts, research.SAMPLE_COUNTS_SQL),
 }
 
 
