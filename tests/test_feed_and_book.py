@@ -1,7 +1,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from bookframe.operators import book, feed
 from bookframe.plans import feed as feed_jobs
@@ -132,4 +131,3 @@ def test_heavy_pairs_are_exact(spark):
     got = {r.pair: r.est_messages for r in feed_jobs.heavy_pairs(spark, root).collect()}
     assert set(got) == {p for p, c in exact.items() if c >= 0.02 * total}
     assert all(got[p] == exact[p] for p in got)
-    assert F is not None

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from bookframe.operators import series as se
 from bookframe.operators import snapshots as snap
@@ -129,7 +128,6 @@ def test_purged_folds_never_overlap(spark):
     for k in range(1, 4):
         first_test = min(r.tick for r in wf if r.fold == k and r.role == "test")
         assert all(r.tick + 2 < first_test for r in wf if r.fold == k and r.role == "train")
-    assert F is not None
 
 
 def test_walk_forward_blocks_follow_floor_bounds(spark):
