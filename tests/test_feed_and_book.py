@@ -131,3 +131,30 @@ def test_heavy_pairs_are_exact(spark):
     got = {r.pair: r.est_messages for r in feed_jobs.heavy_pairs(spark, root).collect()}
     assert set(got) == {p for p, c in exact.items() if c >= 0.02 * total}
     assert all(got[p] == exact[p] for p in got)
+
+
+def test_book_at_time_matches_replay_of_earlier_captures(spark):
+    import datetime as dt
+    root = sf_dir("odd")
+    frames = _frames(spark, root)
+    us = sorted(r.us for r in frames)
+    cut = us[len(us) // 2]
+    _, books = replay([(r.msg_offset, r.us, r.value) for r in frames if r.us <= cut])
+    as_of = dt.datetime.fromtimestamp(cut / 1e6, tz=dt.timezone.utc)
+    got = {r.pair: r for r in feed_jobs.book_at_time(spark, root, as_of=as_of).collect()}
+    for pair, b in books.items():
+        bids = sorted(b["bid"].items(), key=lambda kv: -kv[0])[:10]
+        asks = sorted(b["ask"].items(), key=lambda kv: kv[0])[:10]
+        assert [(x["price"], x["volume"]) for x in got[pair].bids] == [(p, v[0]) for p, v in bids]
+        assert [(x["price"], x["volume"]) for x in got[pair].asks] == [(p, v[0]) for p, v in asks]
+    assert set(got) == set(books)
+
+
+def test_subscribed_snapshots_equal_the_full_rebuild_for_those_pairs(spark):
+    root = sf_dir("sf0.001")
+    wanted = {r.pair for r in feed.requested_pairs(read_table(spark, root, "watchlists"),
+                                                   read_table(spark, root, "symbol_routes"))
+              .where("list_name = 'default'").collect()}
+    full = [r for r in feed_jobs.book_snapshots(spark, root).collect() if r.pair in wanted]
+    sub = feed_jobs.subscribed_snapshots(spark, root, "default").collect()
+    assert sorted(map(repr, sub)) == sorted(map(repr, full)) and len(sub) > 0
