@@ -43,3 +43,10 @@ def test_ingest_stream_store_holds_each_snapshot_once(spark, out_dir):
     assert snaps.groupBy("pair", "msg_offset").count().where("count > 1").count() == 0
     quarantine = spark.read.parquet(os.path.join(out_dir, "quarantine"))
     assert quarantine.count() == feed.frame_rejects(spark, root).count() > 0
+
+
+def test_stream_snapshot_rate_equals_batch_when_nothing_is_late(spark, out_dir):
+    root = sf_dir("sf0.001")
+    got = streams.stream_snapshot_rate(spark, root, out_dir=out_dir)
+    want = quotes.snapshot_rate(spark, root)
+    assert _same(got.select(*want.columns), want)
