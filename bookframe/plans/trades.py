@@ -128,3 +128,22 @@ SELECT order_id, symbol, fill_ts_us,
        sum(side * quantity) OVER w AS position, sum(-side * quantity * price) OVER w AS cash
 FROM l WINDOW w AS (PARTITION BY symbol ORDER BY fill_ts_us, order_id
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+ORDER_VALIDATION_SQL = """
+WITH q AS (SELECT DISTINCT * FROM quotes), o AS (SELECT DISTINCT * FROM trade_orders),
+rep AS (SELECT order_id FROM trade_orders GROUP BY order_id HAVING count(*) > 1),
+known AS (SELECT DISTINCT symbol FROM q),
+a AS (SELECT o.order_id,
+             EXISTS (SELECT 1 FROM q WHERE q.symbol = o.symbol AND q.ts_us <= o.ts_us) AS has_quote
+      FROM o)
+SELECT order_id, symbol, ts_us, 'repeated' AS reason FROM o WHERE order_id IN (SELECT order_id FROM rep)
+UNION ALL
+SELECT order_id, symbol, ts_us, 'bad_side' FROM o WHERE side IS NULL OR side NOT IN (1, -1)
+UNION ALL
+SELECT order_id, symbol, ts_us, 'bad_quantity' FROM o
+WHERE quantity IS NULL OR NOT (quantity > 0) OR isnan(quantity)
+UNION ALL
+SELECT order_id, symbol, ts_us, 'unknown_symbol' FROM o WHERE symbol NOT IN (SELECT symbol FROM known)
+UNION ALL
+SELECT o.order_id, o.symbol, o.ts_us, 'no_quote' FROM o JOIN a USING (order_id)
+WHERE o.symbol IN (SELECT symbol FROM known) AND NOT a.has_quote"""

@@ -29,6 +29,7 @@ CASES = {
     "mark_to_market_pnl": (trades.mark_to_market_pnl, trades.MARK_TO_MARKET_PNL_SQL),
     "event_timeline": (trades.event_timeline, trades.EVENT_TIMELINE_SQL),
     "position_cash": (trades.position_cash, trades.POSITION_CASH_SQL),
+    "order_validation": (trades.order_validation, trades.ORDER_VALIDATION_SQL),
     "sample_counts": (research.sample_counts, research.SAMPLE_COUNTS_SQL),
 }
 
