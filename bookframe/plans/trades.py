@@ -147,3 +147,19 @@ SELECT order_id, symbol, ts_us, 'unknown_symbol' FROM o WHERE symbol NOT IN (SEL
 UNION ALL
 SELECT o.order_id, o.symbol, o.ts_us, 'no_quote' FROM o JOIN a USING (order_id)
 WHERE o.symbol IN (SELECT symbol FROM known) AND NOT a.has_quote"""
+
+FILL_SLIPPAGE_SQL = """
+WITH l AS (""" + TRADE_LEDGER_SQL + """),
+q AS (SELECT DISTINCT * FROM quotes)
+SELECT l.order_id, l.symbol, l.side, l.price, mo.mid AS mid_order, mf.mid AS mid_fill,
+       l.side * (l.price - mo.mid) AS slip_order, l.side * (l.price - mf.mid) AS slip_fill
+FROM l
+LEFT JOIN LATERAL (
+  SELECT CASE WHEN bid_price > 0 AND ask_price > 0 THEN (bid_price + ask_price) / 2 END AS mid
+  FROM q WHERE q.symbol = l.symbol AND q.ts_us <= l.order_ts_us
+  ORDER BY q.ts_us DESC, q.quote_seq DESC LIMIT 1) mo ON TRUE
+LEFT JOIN LATERAL (
+  SELECT CASE WHEN bid_price > 0 AND ask_price > 0 THEN (bid_price + ask_price) / 2 END AS mid
+  FROM q WHERE q.symbol = l.symbol AND q.ts_us <= l.fill_ts_us
+  ORDER BY q.ts_us DESC, q.quote_seq DESC LIMIT 1) mf ON TRUE
+WHERE l.has_quote"""

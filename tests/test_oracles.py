@@ -30,6 +30,7 @@ CASES = {
     "event_timeline": (trades.event_timeline, trades.EVENT_TIMELINE_SQL),
     "position_cash": (trades.position_cash, trades.POSITION_CASH_SQL),
     "order_validation": (trades.order_validation, trades.ORDER_VALIDATION_SQL),
+    "fill_slippage": (trades.fill_slippage, trades.FILL_SLIPPAGE_SQL),
     "sample_counts": (research.sample_counts, research.SAMPLE_COUNTS_SQL),
 }
 
