@@ -223,3 +223,21 @@ w AS (
   FROM lv)
 SELECT symbol, count(*) AS n_rows, greatest(count(*) - 100 - 10 + 1, 0) AS n_samples
 FROM w WHERE tot > 0 OR fb_ok GROUP BY symbol"""
+
+HOLDOUT_SPLIT_SQL = """
+WITH c AS (""" + SAMPLE_COUNTS_SQL + """),
+s AS (
+  SELECT symbol, n_samples,
+         coalesce(sum(n_samples) OVER (ORDER BY symbol ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off,
+         sum(n_samples) OVER () AS total
+  FROM c WHERE n_samples > 0),
+x AS (SELECT symbol, off, CAST(total AS BIGINT) AS total, unnest(range(n_samples)) AS i FROM s),
+y AS (
+  SELECT symbol, 99 + i AS tick, off + i AS position, total,
+         CAST(floor(CAST(total AS DOUBLE) * CAST(0.2 AS DOUBLE)) AS BIGINT) AS n_val,
+         CAST(floor(CAST(total AS DOUBLE) * CAST(0.1 AS DOUBLE)) AS BIGINT) AS n_test
+  FROM x)
+SELECT symbol, tick, position,
+       CASE WHEN position < total - n_val - n_test THEN 'train'
+            WHEN position < total - n_test THEN 'val' ELSE 'test' END AS split
+FROM y"""

@@ -32,6 +32,7 @@ CASES = {
     "order_validation": (trades.order_validation, trades.ORDER_VALIDATION_SQL),
     "fill_slippage": (trades.fill_slippage, trades.FILL_SLIPPAGE_SQL),
     "sample_counts": (research.sample_counts, research.SAMPLE_COUNTS_SQL),
+    "holdout_split": (research.holdout_split, research.HOLDOUT_SPLIT_SQL),
 }
 
 
