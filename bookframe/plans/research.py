@@ -241,3 +241,26 @@ SELECT symbol, tick, position,
        CASE WHEN position < total - n_val - n_test THEN 'train'
             WHEN position < total - n_test THEN 'val' ELSE 'test' END AS split
 FROM y"""
+
+HOLDOUT_SPLIT_BY_SYMBOL_SQL = """
+WITH c AS (""" + SAMPLE_COUNTS_SQL + """),
+x AS (SELECT symbol, n_samples AS n, unnest(range(n_samples)) AS i FROM c WHERE n_samples > 0),
+y AS (SELECT symbol, i, n,
+             CAST(floor(CAST(n AS DOUBLE) * CAST(0.2 AS DOUBLE)) AS BIGINT) AS n_val,
+             CAST(floor(CAST(n AS DOUBLE) * CAST(0.1 AS DOUBLE)) AS BIGINT) AS n_test
+      FROM x)
+SELECT symbol, 99 + i AS tick,
+       CASE WHEN i < n - n_val - n_test THEN 'train' WHEN i < n - n_test THEN 'val' ELSE 'test' END AS split
+FROM y"""
+
+WALK_FORWARD_SPLIT_SQL = """
+WITH c AS (""" + SAMPLE_COUNTS_SQL + """),
+x AS (SELECT symbol, n_samples AS n, unnest(range(n_samples)) AS i FROM c WHERE n_samples > 0),
+f AS (SELECT symbol, n, i, unnest(range(1, 6)) AS fold FROM x),
+b AS (SELECT *, len(list_filter(range(1, 6), lambda k: i >= floor(k * n / 6))) AS block,
+             99 + CAST(floor(fold * n / 6) AS BIGINT) AS first_test_tick
+      FROM f)
+SELECT CAST(fold AS INTEGER) AS fold, symbol, 99 + i AS tick,
+       CASE WHEN block = fold THEN 'test' ELSE 'train' END AS role
+FROM b
+WHERE block = fold OR (block < fold AND 99 + i + 10 < first_test_tick)"""

@@ -33,6 +33,8 @@ CASES = {
     "fill_slippage": (trades.fill_slippage, trades.FILL_SLIPPAGE_SQL),
     "sample_counts": (research.sample_counts, research.SAMPLE_COUNTS_SQL),
     "holdout_split": (research.holdout_split, research.HOLDOUT_SPLIT_SQL),
+    "holdout_split_by_symbol": (research.holdout_split_by_symbol, research.HOLDOUT_SPLIT_BY_SYMBOL_SQL),
+    "walk_forward_split": (research.walk_forward_split, research.WALK_FORWARD_SPLIT_SQL),
 }
 
 
