@@ -264,3 +264,18 @@ SELECT CAST(fold AS INTEGER) AS fold, symbol, 99 + i AS tick,
        CASE WHEN block = fold THEN 'test' ELSE 'train' END AS role
 FROM b
 WHERE block = fold OR (block < fold AND 99 + i + 10 < first_test_tick)"""
+
+PURGED_KFOLD_SPLIT_SQL = """
+WITH c AS (""" + SAMPLE_COUNTS_SQL + """),
+x AS (SELECT symbol, n_samples AS n, unnest(range(n_samples)) AS i FROM c WHERE n_samples > 0),
+f AS (SELECT symbol, n, i, unnest(range(0, 5)) AS fold FROM x),
+b AS (SELECT *, CAST(floor(fold * n / 5) AS BIGINT) AS lo, CAST(floor((fold + 1) * n / 5) AS BIGINT) - 1 AS hi,
+             CAST(floor(CAST(n AS DOUBLE) * 0.01) AS BIGINT) AS e
+      FROM f),
+r AS (SELECT *,
+        CASE WHEN i BETWEEN lo AND hi THEN 'test'
+             WHEN hi < lo THEN 'train'
+             WHEN NOT ((99 + i) - 99 <= (99 + hi) + 10 AND (99 + i) + 10 >= (99 + lo) - 99)
+                  AND NOT (i > hi AND i <= hi + e) THEN 'train' END AS role
+      FROM b)
+SELECT CAST(fold AS INTEGER) AS fold, symbol, 99 + i AS tick, role FROM r WHERE role IS NOT NULL"""

@@ -35,6 +35,7 @@ CASES = {
     "holdout_split": (research.holdout_split, research.HOLDOUT_SPLIT_SQL),
     "holdout_split_by_symbol": (research.holdout_split_by_symbol, research.HOLDOUT_SPLIT_BY_SYMBOL_SQL),
     "walk_forward_split": (research.walk_forward_split, research.WALK_FORWARD_SPLIT_SQL),
+    "purged_kfold_split": (research.purged_kfold_split, research.PURGED_KFOLD_SPLIT_SQL),
 }
 
 
