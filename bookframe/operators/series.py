@@ -248,7 +248,7 @@ def sliding_windows(zrows: DataFrame, series: DataFrame, window: int = 100,
     """Every run of ``window`` consecutive z rows of a symbol, oldest first."""
     check_window(window)
     rows = zrows.join(series.select("symbol", "tick", "n_rows"), ["symbol", "tick"])
-    rows = _chunk_copies(rows, chunk, 0, window - 1)
+    rows = _chunk_copies(rows, chunk, window - 1, 0)
     out = rows.groupBy("symbol", "chunk").applyInArrow(
         _window_kernel(window, None, chunk, False),
         "symbol string, tick long, timestamp timestamp, window array<array<double>>, target float")
@@ -261,7 +261,7 @@ def samples(zrows: DataFrame, series: DataFrame, window: int = 100, horizon: int
     anchor tick ``t`` in ``[window - 1, L - horizon - 1]``."""
     check_window(window, horizon)
     rows = zrows.join(series.select("symbol", "tick", "n_rows"), ["symbol", "tick"])
-    rows = _chunk_copies(rows, chunk, horizon, window - 1)
+    rows = _chunk_copies(rows, chunk, window - 1, horizon)
     return rows.groupBy("symbol", "chunk").applyInArrow(
         _window_kernel(window, horizon, chunk, True),
         "symbol string, tick long, timestamp timestamp, window array<array<float>>, target float")
