@@ -34,6 +34,31 @@ def bucket_span(df: DataFrame, col: str | Column, rows_per_bucket: int = DEFAULT
     return max(1, int(width * rows_per_bucket // max(row["n"], 1)) + 1)
 
 
+def quantile_edges(df: DataFrame, col: str, buckets: int) -> list:
+    """Up to ``buckets - 1`` values of ``col`` that cut its rows into about equal
+    parts, ascending.  Every edge is a value that occurs, and a stray value far
+    from the others does not move them."""
+    if buckets < 2:
+        return []
+    cuts = [i / buckets for i in range(1, buckets)]
+    found = df.agg(F.percentile_approx(col, cuts, 20 * buckets)).first()[0]
+    return sorted(set(found or []))
+
+
+def edge_bucket(value: Column, edges: Sequence) -> Column:
+    """Number of ``edges`` below ``value``: its bucket, from 0.
+
+    Edges are searched in two steps, first among every n-th and then in the run
+    between two of those, which takes about twice the square root of their number."""
+    step = max(1, int(len(edges) ** 0.5))
+    runs = [edges[i:i + step] for i in range(0, len(edges), step)]
+    if not runs:
+        return F.lit(0)
+    run = F.size(F.filter(F.array(*[F.lit(r[-1]) for r in runs]), lambda e: e < value))
+    within = F.get(F.array(*[F.array(*map(F.lit, r)) for r in runs]), run)
+    return run * step + F.coalesce(F.size(F.filter(within, lambda e: e < value)), F.lit(0))
+
+
 def with_bucket(df: DataFrame, order_value: Column, span: int) -> DataFrame:
     """Add the bucket column: ``floor(order_value / span)``."""
     return df.withColumn(BUCKET, F.floor(order_value / F.lit(span)).cast("long"))
