@@ -107,7 +107,7 @@ def requested_pairs(watchlists: DataFrame, routes: DataFrame) -> DataFrame:
     Entries are trimmed and upper-cased; names with ``/`` are pairs as they
     stand, other names resolve through ``routes.code``; unknown codes drop.
     """
-    e = (watchlists.select("list_name", F.upper(F.trim("entry")).alias("entry"))
+    e = (watchlists.select("list_name", F.upper(F.regexp_replace("entry", r"^\s+|\s+$", "")).alias("entry"))
          .where(F.col("entry").isNotNull() & (F.col("entry") != "")))
     direct = e.where(F.col("entry").contains("/")).select("list_name", F.col("entry").alias("pair"))
     routed = (e.where(~F.col("entry").contains("/"))

@@ -101,9 +101,9 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool = True) -> DataFrame:
-    """Read one capture table with its declared schema.  ``spread=False``
-    keeps the plain scan, for cheap column statistics."""
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """Read one capture table with its declared schema.  ``spread`` deals a small
+    file of a table with heavy per-row work over all task slots first."""
     configure(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     return spread_partitions(df) if (spread and name in CPU_HEAVY) else df

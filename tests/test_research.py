@@ -1,5 +1,6 @@
 import math
 
+import numpy as np
 import pytest
 
 from bookframe.operators import series as se
@@ -165,3 +166,19 @@ def test_output_layer_fit_matches_direct_least_squares(spark):
     assert np.isclose(training.mse(coef, xtx, xty, yy, n), np.mean((h @ coef - y) ** 2))
     window = np.stack([np.stack(list(w)) for w in samples.orderBy("tick").first().window])[None]
     assert scoring.forward(weights, window).shape == (1,)
+
+
+@pytest.mark.parametrize("chunk", [7, 64])
+def test_windows_and_samples_do_not_depend_on_chunks(spark, chunk):
+    snaps = snapshots_df(spark, ramp_rows(75) + [("kraken", "ETH", *r[2:]) for r in ramp_rows(33)])
+    feats = se.feature_series(snaps, 2, None)
+    built = []
+    for c in (chunk, 4096):
+        z = se.rolling_zscore(feats, 16, c)
+        built.append([{(r.symbol, r.tick): (r.window, r["target"] if "target" in r else 0.0) for r in rows.collect()}
+                      for rows in (se.sliding_windows(z, feats, 5, c), se.samples(z, feats, 5, 3, c))])
+    assert [len(b) for b in built[0]] == [71 + 29, 68 + 26]
+    for cut, whole in zip(*built):
+        assert cut.keys() == whole.keys()
+        for key, (window, target) in cut.items():
+            assert np.allclose(window, whole[key][0], atol=1e-6) and target == pytest.approx(whole[key][1])
