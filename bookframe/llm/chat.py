@@ -46,27 +46,46 @@ def read_tagged(formatted: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for role, text in turns]
 
 
-def text_spans(messages: Sequence[Message], template: Template) -> tuple[str, list[tuple[int, int]] | None]:
-    """The formatted conversation, and start and end of every turn's text in it,
-    or None when the template rewrites earlier turns."""
-    before, spans = "", []
+def _spans(messages: Sequence[Message], template: Template, recent: bool) -> tuple[str, list[tuple[int, int]]] | None:
+    """What the turns' parts add up to, and start and end of every text in it; None
+    when adding a turn changes output before it.  With ``recent``, a turn is rendered
+    behind the one or two turns before it only, otherwise behind all."""
+    lead = int(bool(messages) and messages[0]["role"] == "system")
+    parts, spans, length = [], [], 0
+    start, before = 0, ""
     for i, message in enumerate(messages):
-        now = template(messages[:i + 1])
-        one, two = (template([*messages[:i], message | {"text": probe}]) for probe in ("A", "Z"))
+        if recent and i > lead + 2 and (i - lead) % 2:  # go on from a turn on the same side as the first
+            start = i - 1
+            before = template(messages[start:i])
+        now, one, two = (template([*messages[start:i], m]) for m in (message, message | {"text": "A"}, message | {"text": "Z"}))
         if not all(out.startswith(before) for out in (now, one, two)):
-            return template(messages), None
-        start = len(os.path.commonprefix([one, two]))
-        spans.append((start, len(now) - (len(one) - start - 1)))
+            return None
+        part, one, two = (out[len(before):] for out in (now, one, two))
+        first = len(os.path.commonprefix([one, two]))
+        spans.append((length + first, length + len(part) - (len(one) - first - 1)))
+        parts.append(part)
+        length += len(part)
         before = now
-    return before, spans
+    return "".join(parts), spans
 
 
-def format_conversations(turns: DataFrame, template: Template = tagged_template) -> DataFrame:
-    """One row per ``conv_id``: ``formatted``, ``roles``, ``starts`` and ``ends`` of
-    the turns' texts in it, and ``rewrites_history``, with null starts and ends.
+def text_spans(messages: Sequence[Message], template: Template) -> tuple[str, list[tuple[int, int]] | None]:
+    """The formatted conversation, and start and end of every turn's text in it,
+    or None when the template rewrites earlier turns.
 
-    Turns go by ``turn``, then role and text; repeated rows stay.  Null roles and
-    texts count as empty, a null ``conv_id`` as one conversation."""
+    Rendering every turn behind the last few is enough when the parts add up to the
+    whole conversation's output, and takes time in proportion to its length.  Only
+    for templates that look further back is every prefix rendered in full."""
+    whole = template(messages)
+    for recent in (True, False):
+        found = _spans(messages, template, recent)
+        if found and found[0] == whole:
+            return found
+    return whole, None
+
+
+def _formatted(turns: DataFrame, template: Template) -> DataFrame:
+    """``conv_id`` and the fields of ``format_conversations`` as one struct ``f``."""
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     together = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
@@ -81,7 +100,16 @@ def format_conversations(turns: DataFrame, template: Template = tagged_template)
                 rows.append((out, [m["role"] for m in messages], starts, ends, spans is None))
             yield pd.DataFrame(rows, columns=["formatted", "roles", "starts", "ends", "rewrites_history"])
 
-    return together.select("conv_id", kernel("turns").alias("f")).select("conv_id", "f.*")
+    return together.select("conv_id", kernel("turns").alias("f"))
+
+
+def format_conversations(turns: DataFrame, template: Template = tagged_template) -> DataFrame:
+    """One row per ``conv_id``: ``formatted``, ``roles``, ``starts`` and ``ends`` of
+    the turns' texts in it, and ``rewrites_history``, with null starts and ends.
+
+    Turns go by ``turn``, then role and text; repeated rows stay.  Null roles and
+    texts count as empty, a null ``conv_id`` as one conversation."""
+    return _formatted(turns, template).select("conv_id", "f.*")
 
 
 def formatted_digests(turns: DataFrame) -> DataFrame:
@@ -90,15 +118,15 @@ def formatted_digests(turns: DataFrame) -> DataFrame:
     under the loss mask."""
 
     @F.pandas_udf("n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
-    def kernel(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
-        for formatted, roles, starts, ends in batches:
+    def kernel(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for done in batches:
             rows = []
-            for out, who, first, last in zip(formatted, roles, starts, ends):
+            for out, who, first, last in zip(done["formatted"], done["roles"], done["starts"], done["ends"]):
                 turns_read = read_tagged(out)
                 learned = "".join(unescape(out[s:e]) for r, s, e in zip(who, first, last) if r == "assistant")
                 digest = sha256("".join(f"{r}\n{t}\n" for r, t in turns_read).encode()).hexdigest()
                 rows.append((len(turns_read), digest, len(learned), sha256(learned.encode()).hexdigest(), len(out)))
             yield pd.DataFrame(rows, columns=["n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars"])
 
-    done = format_conversations(turns)
-    return done.select("conv_id", kernel("formatted", "roles", "starts", "ends").alias("d")).select("conv_id", "d.*")
+    # The struct goes in whole: taken apart, it would be computed once per field.
+    return _formatted(turns, tagged_template).select("conv_id", kernel("f").alias("d")).select("conv_id", "d.*")

@@ -165,3 +165,17 @@ def test_quality_matches_labels(spark):
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     judged = quality_model.quality_scores(spark, root).join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id")
     assert judged.where(F.col("kept") == (F.col("quality") == 1)).count() > 0.95 * judged.count()
+
+
+def test_chat_spans_of_templates_that_look_back():
+    # Made up for the test.
+    turns = [{"role": ("user", "assistant")[i % 2], "text": f"turn {i} </s>"} for i in range(9)]
+    numbered = lambda m: "".join(f"{i}: {t['text']};" for i, t in enumerate(m))
+    last_three = lambda m: "".join(t["text"] for t in m[-3:])
+    for messages in (turns, [{"role": "system", "text": "be brief"}, *turns], turns[:1]):
+        for template in (chat.tagged_template, numbered):
+            out, spans = chat.text_spans(messages, template)
+            texts = [out[a:b] for a, b in spans]
+            assert out == template(messages)
+            assert [chat.unescape(t) for t in texts] == [m["text"] for m in messages]
+    assert chat.text_spans(turns, last_three) == (last_three(turns), None)
