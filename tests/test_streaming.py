@@ -50,3 +50,9 @@ def test_stream_snapshot_rate_equals_batch_when_nothing_is_late(spark, out_dir):
     got = streams.stream_snapshot_rate(spark, root, out_dir=out_dir)
     want = quotes.snapshot_rate(spark, root)
     assert _same(got.select(*want.columns), want)
+
+
+def test_stream_feed_deltas_equal_batch(spark, out_dir):
+    root = sf_dir("sf0.001")
+    got = streams.stream_feed_deltas(spark, root, out_dir=out_dir)
+    assert _same(got, feed.book_delta_explode(spark, root).select(*got.columns))
