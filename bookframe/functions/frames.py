@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 # optional fraction (or a bare fraction), optional exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# The parser stops at the end of the first JSON value.  A frame is therefore
+# parsed as the first of two items, and only counts when the second is reached.
+AFTER_FRAME = "end of frame"
+
 FRAME_STATUS_NOT_JSON = "not_json"
 FRAME_STATUS_NOT_BOOK = "not_book"
 FRAME_STATUS_BOOK = "book"
@@ -69,6 +73,7 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     level.  Intermediate arrays are separate projections; Spark keeps each as
     its own column instead of inlining it where it is used several times.
     """
+    wrapped = f"""try_variant_get(try_parse_json(concat('[', {value}, ',"{AFTER_FRAME}"]')), '$', 'array<variant>')"""
     arr = "try_variant_get(_v, '$', 'array<variant>')"
     n = "size(_arr)"
     second_last = f"get(_arr, {n} - 2)"
@@ -110,7 +115,9 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
              'payload_resets', {resets}, 'levels', {typed}) END"""
     cols = frames.columns
     return (frames
-            .withColumn("_v", F.expr(f"try_parse_json({value})"))
+            .withColumn("_w", F.expr(wrapped))
+            .withColumn("_v", F.expr(f"CASE WHEN size(_w) = 2 AND try_variant_get(_w[1], '$', 'string') = '{AFTER_FRAME}' "
+                                     "THEN _w[0] END"))
             .withColumn("_arr", F.expr(arr))
             .withColumn("_payloads", F.expr(payloads))
             .withColumn("_entries", F.expr(entries))

@@ -3,11 +3,13 @@ event times, symbol mapping, subscriptions and book reconstruction."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookframe.operators import book, feed
 from bookframe.operators import ordering as o
-from bookframe.session import materialize
+from bookframe.session import materialize, run_dir
 from bookframe.sources.tables import read_table
 
 
@@ -55,8 +57,12 @@ def book_delta_explode(spark: SparkSession, root: str) -> DataFrame:
     return feed.book_delta_explode(messages(spark, root))
 
 
-def frame_rejects(spark: SparkSession, root: str) -> DataFrame:
-    return feed.frame_rejects(decoded(spark, root)).dropDuplicates(["msg_offset"])
+def frame_rejects(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write frames that yield no clean book message to a quarantine table, with the
+    reason, and return that table."""
+    path = os.path.join(out_dir or run_dir(spark, "frame_rejects"), "quarantine")
+    feed.frame_rejects(decoded(spark, root)).dropDuplicates(["msg_offset"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def message_event_time(spark: SparkSession, root: str) -> DataFrame:
