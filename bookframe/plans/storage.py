@@ -67,25 +67,58 @@ def snapshot_store_upsert(spark: SparkSession, root: str, out_dir: str | None =
 
 
 def l2_ingest_batch(spark: SparkSession, root: str, exchange: str = "kraken", depth: int = 10,
-                    out_dir: str | None = None) -> DataFrame:
+                    out_dir: str | None = None, capture: str | None = None) -> DataFrame:
     """Captured frames to numbered snapshots: decode once, quarantine bad
     frames with their reason, rebuild the books, and write the snapshots as
-    JSON lines partitioned by exchange, symbol key and UTC day.  Partitions
-    are overwritten dynamically, so a rerun leaves the same store."""
+    JSON lines partitioned by exchange, symbol key and UTC day.
+
+    Lines are added to those of other captures in ``out_dir``; ingesting a capture
+    again replaces its own.  ``capture`` names it; by default the name is computed
+    from the frames' offsets and times, so pass one for a capture that still grows."""
     out_dir = out_dir or run_dir(spark, "l2_ingest")
     frames = read_table(spark, root, "book_frames")
+    capture = capture or capture_name(frames)
     decoded = materialize(feed.decode(frames, dedupe=False))
     feed.frame_rejects(decoded).dropDuplicates(["msg_offset"]).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "quarantine"))
+        os.path.join(out_dir, "quarantine", f"capture={capture}"))
     msgs = feed.book_messages(decoded)
-    numbered = book.number_messages(msgs, o.bucket_span(read_table(spark, root, "book_frames", spread=False),
-                                                        "msg_offset"))
-    snaps = materialize(book.book_snapshots(numbered, book.level_intervals(numbered),
-                                            read_table(spark, root, "pair_aliases"), depth=depth, exchange=exchange))
-    sinks.write_snapshot_lines(snaps, os.path.join(out_dir, "store"), mode="overwrite")
+    return _store_books(msgs, o.bucket_span(frames, "msg_offset"), read_table(spark, root, "pair_aliases"),
+                        exchange, depth, os.path.join(out_dir, "store"), capture)
+
+
+def capture_name(frames: DataFrame) -> str:
+    """A name that the same frames always get, whatever their order."""
+    n, mixed = frames.select("msg_offset", "received_at").distinct().agg(
+        F.count("*"), F.hex(F.bit_xor(F.xxhash64("msg_offset", "received_at")))).first()
+    return f"{n}-{mixed}"
+
+
+def _store_books(messages: DataFrame, span: int, aliases: DataFrame, exchange: str, depth: int, store: str,
+                 capture: str) -> DataFrame:
+    """Rebuild the books of one capture's messages and store their snapshots."""
+    numbered = book.number_messages(messages, span)
+    snaps = materialize(book.book_snapshots(numbered, book.level_intervals(numbered), aliases, depth=depth,
+                                            exchange=exchange))
+    sinks.write_capture_lines(snaps, store, capture)
     return snaps
 
 
+def l2_capture_append(spark: SparkSession, root: str, exchange: str = "kraken", depth: int = 10,
+                      out_dir: str | None = None) -> DataFrame:
+    """Ingest one capture per quote currency (the text after the pair's last ``/``),
+    one after another, into one store, and return the stored snapshots."""
+    store = os.path.join(out_dir or run_dir(spark, "l2_capture_append"), "store")
+    frames = read_table(spark, root, "book_frames")
+    quote = F.element_at(F.split("pair", "/"), -1)
+    messages = materialize(feed.book_messages(feed.decode(frames, dedupe=False)).withColumn("quote", quote))
+    span = o.bucket_span(frames, "msg_offset")
+    for row in messages.select("quote").distinct().orderBy("quote").collect():  # currencies: a short list
+        _store_books(messages.where(F.col("quote") == row.quote).drop("quote"), span,
+                     read_table(spark, root, "pair_aliases"), exchange, depth, store, f"quote-{row.quote}")
+    lines = sinks.read_snapshot_store(spark, store).select("file_name", "line_no", "line")
+    return sf.snapshot_scan(lines, "fail")[0].drop("file_name", "line_no")
+
+
 def ingest_health_report(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None) -> DataFrame:
     """Write and return the per exchange and symbol health report."""
     out_dir = out_dir or run_dir(spark, "ingest_health")
