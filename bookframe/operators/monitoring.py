@@ -41,6 +41,32 @@ def snapshot_freshness(snapshots: DataFrame, as_of=None) -> DataFrame:
             .withColumn("age_us", F.greatest(F.lit(0), F.unix_micros(as_of_c) - F.unix_micros("latest_timestamp"))))
 
 
+def snapshot_gaps(snapshots: DataFrame, threshold_us: int = 900_000_000) -> DataFrame:
+    """Stretches longer than ``threshold_us`` in which an exchange and symbol has no
+    snapshot, between the first and the last snapshot of all.
+
+    Time is cut into pieces of the threshold's length.  No such stretch fits inside
+    a piece, so the first and last snapshot of every piece are enough: the rows put
+    in order per symbol are bounded by the capture period, not by its snapshots."""
+    key = ["exchange", "symbol"]
+    piece = F.floor(F.unix_micros("timestamp") / F.lit(threshold_us))
+    pieces = (snapshots.groupBy(*key, piece.alias("piece"))
+              .agg(F.min("timestamp").alias("first"), F.max("timestamp").alias("last")))
+    period = snapshots.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi"))
+    ends = (snapshots.select(*key).distinct().join(F.broadcast(period))  # one row
+            .select(*key, F.explode(F.array(*[F.struct(F.col(c).alias("first"), F.lit(rank).alias("rank"))
+                                              for c, rank in (("lo", 0), ("hi", 2))])).alias("e")))
+    marks = (pieces.where(F.col("first").isNotNull()).select(*key, "first", "last", F.lit(1).alias("rank"))
+             .unionByName(ends.select(*key, "e.first", F.col("e.first").alias("last"), "e.rank")))
+    order = Window.partitionBy(*key).orderBy("first", "rank")
+    gap = F.unix_micros("gap_end") - F.unix_micros("gap_start")
+    place = F.when(F.col("before") == 0, "start").when(F.col("rank") == 2, "end").otherwise("middle")
+    return (marks.select(*key, F.lag("last").over(order).alias("gap_start"), F.col("first").alias("gap_end"),
+                         F.lag("rank").over(order).alias("before"), "rank")
+            .where(gap > threshold_us)
+            .select(*key, "gap_start", "gap_end", gap.alias("gap_us"), place.alias("place")))
+
+
 def sequence_steps(snapshots: DataFrame, span: int | None = None) -> DataFrame:
     """Each snapshot with ``prev_sequence``: the sequence of the row before it
     in ``(timestamp, sequence)`` order within its exchange and symbol."""

@@ -8,7 +8,7 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookframe.functions import quotes as q
@@ -60,6 +60,22 @@ def crossed_books(snapshots: DataFrame) -> DataFrame:
             .withColumn("cross", F.col("best_bid") - F.col("best_ask")))
 
 
+def book_imbalance(snapshots: DataFrame, depth: int = 10) -> DataFrame:
+    """Volume on each side within the first ``depth`` stored levels, and their
+    difference over their sum: 1 for bids only, -1 for asks only, null for neither.
+    Volumes that are not finite and above 0 count as 0."""
+    _check_depth(depth)
+
+    def volume(side: str) -> Column:
+        counted = F.transform(F.slice(side, 1, depth), lambda lv: F.when(
+            q.is_finite(lv["volume"]) & (lv["volume"] > 0), lv["volume"]).otherwise(0.0))
+        return F.coalesce(F.aggregate(counted, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
+
+    both = F.col("bid_depth") + F.col("ask_depth")
+    return (snapshots.select(*KEY_COLS, volume("bids").alias("bid_depth"), volume("asks").alias("ask_depth"))
+            .withColumn("imbalance", F.when(both > 0, (F.col("bid_depth") - F.col("ask_depth")) / both)))
+
+
 def depth_pad(snapshots: DataFrame, depth: int = 10) -> DataFrame:
     """Cut or zero-pad each side to ``depth`` as four arrays of doubles."""
     _check_depth(depth)
@@ -78,8 +94,8 @@ def _apply_on_invalid(df: DataFrame, ref: str, on_invalid: str, what: str) -> Da
     if on_invalid == "drop":
         return df.where(F.col(ref).isNotNull())
     message = f"{what}: a snapshot has no usable reference price"
-    return df.withColumn(ref, F.when(F.col(ref).isNull(), F.raise_error(F.lit(message)).cast("double"))
-                         .otherwise(F.col(ref)))
+    # A condition on rows is checked whichever columns the reader selects.
+    return df.where(F.when(F.col(ref).isNull(), F.raise_error(F.lit(message)).cast("boolean")).otherwise(True))
 
 
 def with_reference_price(snapshots: DataFrame, depth: int = 10, on_invalid: str = "error") -> DataFrame:

@@ -54,6 +54,15 @@ def snapshot_feature_vector(spark: SparkSession, root: str, depth: int = 10,
     return snap.snapshot_feature_vector(_snapshots(spark, root), depth, on_invalid)
 
 
+def book_imbalance(spark: SparkSession, root: str, depth: int = 10) -> DataFrame:
+    return snap.book_imbalance(_snapshots(spark, root), depth)
+
+
+def snapshot_gap_report(spark: SparkSession, root: str, threshold_us: int = 900_000_000) -> DataFrame:
+    """Outages: where in the capture period an exchange and symbol has no snapshot."""
+    return mon.snapshot_gaps(_snapshots(spark, root), threshold_us)
+
+
 def snapshot_rate(spark: SparkSession, root: str, interval: str = "1 minute") -> DataFrame:
     return mon.snapshot_rate(_snapshots(spark, root), interval)
 
