@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from bookframe.functions import quotes as q
 from bookframe.operators import ordering as o
+from bookframe.operators.snapshots import side_volume
+from bookframe.session import materialize
 
 INF = float("inf")
 
@@ -121,8 +123,9 @@ def snapshot_quality(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def valid_spreads(snapshots: DataFrame) -> DataFrame:
-    """Rows with two finite positive best prices, with ``spread`` and ``rel_spread``."""
+def valid_spreads(snapshots: DataFrame, *more: Column) -> DataFrame:
+    """Rows with two finite positive best prices, with ``spread``, ``rel_spread``
+    and the columns in ``more``."""
     b, a = q.bid_price(), q.ask_price()
 
     def ok(c):
@@ -130,7 +133,7 @@ def valid_spreads(snapshots: DataFrame) -> DataFrame:
 
     return (snapshots.where(ok(b) & ok(a))
             .select("exchange", "symbol", "timestamp", (a - b).alias("spread"),
-                    ((a - b) / ((a + b) / 2)).alias("rel_spread")))
+                    ((a - b) / ((a + b) / 2)).alias("rel_spread"), *more))
 
 
 def spread_stats_hourly(snapshots: DataFrame) -> DataFrame:
@@ -156,6 +159,30 @@ def spread_quantiles(snapshots: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("p")[2].alias("p99")))
 
 
+def spread_regimes(snapshots: DataFrame, depth: int = 10, rows_per_bucket: int = o.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """10th, 50th and 90th percentiles of relative spread and of the volume within
+    ``depth`` levels, per symbol, exchange and UTC day: how expensive and how deep
+    a venue's books are.
+
+    Percentiles are exact: the least value that at least so many percent of the
+    rows do not exceed.  Equal values are counted first, then summed up in ranges
+    of values, so a symbol with very many rows is split over tasks."""
+    rows = valid_spreads(snapshots, (side_volume("bids", depth) + side_volume("asks", depth)).alias("depth"),
+                         F.to_date("timestamp").alias("day"))
+    measures = F.explode(F.array(*[F.struct(F.lit(name).alias("name"), F.col(c).alias("value"))
+                                   for name, c in (("spread", "rel_spread"), ("depth", "depth"))]))
+    counted = materialize(rows.select(F.struct("symbol", "exchange", "day").alias("group"), measures.alias("m"))
+                          .groupBy(F.struct("group", "m.name").alias("key"), "m.value").agg(F.count("*").alias("n")))
+    edges = o.quantile_edges(counted, "value", -(-counted.count() // rows_per_bucket))
+    summed = o.running_sums(counted.withColumn(o.BUCKET, o.edge_bucket(F.col("value"), edges)), ["key"], [F.col("value")],
+                            {"up_to": F.col("n")}, key_totals=True)
+    percentiles = [F.min(F.when((F.col("key.name") == name) & (100 * F.col("up_to") >= p * F.col("up_to_key_total")),
+                                F.col("value"))).alias(f"{name}_p{p}") for name in ("spread", "depth") for p in (10, 50, 90)]
+    n = F.max("up_to_key_total").alias("n")
+    return (summed.groupBy("key.group").agg(n, *percentiles)
+            .select("group.*", "n", *[f"{name}_p{p}" for name in ("spread", "depth") for p in (10, 50, 90)]))
+
+
 def symbol_daily_summary(snapshots: DataFrame) -> DataFrame:
     """Daily coverage per exchange and symbol (UTC days)."""
     one_sided = (F.size("bids") == 0) != (F.size("asks") == 0)

@@ -60,19 +60,21 @@ def crossed_books(snapshots: DataFrame) -> DataFrame:
             .withColumn("cross", F.col("best_bid") - F.col("best_ask")))
 
 
+def side_volume(side: str, depth: int) -> Column:
+    """Volume within the first ``depth`` stored levels of a side.  Volumes that are
+    not finite and above 0 count as 0."""
+    counted = F.transform(F.slice(side, 1, depth), lambda lv: F.when(
+        q.is_finite(lv["volume"]) & (lv["volume"] > 0), lv["volume"]).otherwise(0.0))
+    return F.coalesce(F.aggregate(counted, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
+
+
 def book_imbalance(snapshots: DataFrame, depth: int = 10) -> DataFrame:
     """Volume on each side within the first ``depth`` stored levels, and their
-    difference over their sum: 1 for bids only, -1 for asks only, null for neither.
-    Volumes that are not finite and above 0 count as 0."""
+    difference over their sum: 1 for bids only, -1 for asks only, null for neither."""
     _check_depth(depth)
-
-    def volume(side: str) -> Column:
-        counted = F.transform(F.slice(side, 1, depth), lambda lv: F.when(
-            q.is_finite(lv["volume"]) & (lv["volume"] > 0), lv["volume"]).otherwise(0.0))
-        return F.coalesce(F.aggregate(counted, F.lit(0.0), lambda a, b: a + b), F.lit(0.0))
-
     both = F.col("bid_depth") + F.col("ask_depth")
-    return (snapshots.select(*KEY_COLS, volume("bids").alias("bid_depth"), volume("asks").alias("ask_depth"))
+    return (snapshots.select(*KEY_COLS, side_volume("bids", depth).alias("bid_depth"),
+                             side_volume("asks", depth).alias("ask_depth"))
             .withColumn("imbalance", F.when(both > 0, (F.col("bid_depth") - F.col("ask_depth")) / both)))
 
 

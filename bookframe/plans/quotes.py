@@ -88,6 +88,11 @@ def spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return mon.spread_quantiles(_snapshots(spark, root))
 
 
+def spread_regime_report(spark: SparkSession, root: str, depth: int = 10) -> DataFrame:
+    """Daily spread and depth percentiles per symbol and exchange, to compare venues."""
+    return mon.spread_regimes(_snapshots(spark, root), depth)
+
+
 def symbol_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     return mon.symbol_daily_summary(_snapshots(spark, root))
 
@@ -128,6 +133,25 @@ SELECT symbol, hour_start, count(*) AS n, avg(a - b) AS avg_spread, min(a - b) A
        max(a - b) AS max_spread, avg((a - b) / ((a + b) / 2)) AS avg_rel_spread
 FROM v GROUP BY ALL"""
 
+SPREAD_REGIME_SQL = """
+WITH v AS (
+  SELECT symbol, exchange, CAST(timestamp AS DATE) AS day,
+         (asks[1].price - bids[1].price) / ((asks[1].price + bids[1].price) / 2) AS spread,
+         coalesce(list_sum([x.volume FOR x IN bids[1:10] IF x.volume > 0 AND isfinite(x.volume)]), 0)
+         + coalesce(list_sum([x.volume FOR x IN asks[1:10] IF x.volume > 0 AND isfinite(x.volume)]), 0) AS depth
+  FROM l2_snapshots
+  WHERE bids[1].price > 0 AND asks[1].price > 0 AND isfinite(bids[1].price) AND isfinite(asks[1].price)),
+r AS (
+  SELECT *, 100 * row_number() OVER (PARTITION BY symbol, exchange, day ORDER BY spread) AS s,
+         100 * row_number() OVER (PARTITION BY symbol, exchange, day ORDER BY depth) AS d,
+         count(*) OVER (PARTITION BY symbol, exchange, day) AS rows
+  FROM v)
+SELECT symbol, exchange, day, count(*) AS n,
+       min(spread) FILTER (WHERE s >= 10 * rows) AS spread_p10, min(spread) FILTER (WHERE s >= 50 * rows) AS spread_p50,
+       min(spread) FILTER (WHERE s >= 90 * rows) AS spread_p90, min(depth) FILTER (WHERE d >= 10 * rows) AS depth_p10,
+       min(depth) FILTER (WHERE d >= 50 * rows) AS depth_p50, min(depth) FILTER (WHERE d >= 90 * rows) AS depth_p90
+FROM r GROUP BY ALL"""
+
 SEQUENCE_AUDIT_SQL = """
 WITH s AS (
   SELECT exchange, symbol, timestamp, sequence,

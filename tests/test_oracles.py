@@ -15,6 +15,7 @@ CASES = {
     "crossed_books": (quotes.crossed_books, quotes.CROSSED_BOOKS_SQL),
     "snapshot_rate": (quotes.snapshot_rate, quotes.SNAPSHOT_RATE_SQL),
     "spread_stats_hourly": (quotes.spread_stats_hourly, quotes.SPREAD_STATS_HOURLY_SQL),
+    "spread_regime_report": (quotes.spread_regime_report, quotes.SPREAD_REGIME_SQL),
     "sequence_audit": (quotes.sequence_audit, quotes.SEQUENCE_AUDIT_SQL),
     "weighted_mid": (quotes.weighted_mid, quotes.WEIGHTED_MID_SQL),
     "quote_metrics": (quotes.quote_metrics, quotes.QUOTE_METRICS_SQL),
