@@ -109,32 +109,78 @@ def links_in_block(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> l
     return links
 
 
-def confirmed_links(candidates: DataFrame, threshold: int) -> DataFrame:
-    """Links ``a``, ``b`` between ``doc_id``s of the same candidate ``component``.
+def blocks_for(n: Column, n_shingles: Column) -> Column:
+    """Blocks to cut ``n`` documents into: one if they fit, else such that two fit."""
+    whole = (n <= BLOCK_DOCUMENTS) & (n_shingles <= BLOCK_SHINGLES)
+    half = F.greatest(F.ceil(n / (BLOCK_DOCUMENTS / 2)), F.ceil(n_shingles / (BLOCK_SHINGLES / 2)))
+    return F.when(whole, 1).otherwise(half).cast("int")
 
-    A group beyond the block size is cut into blocks by hash, and every two blocks
-    meet in one task; small groups share tasks."""
-    per_group = candidates.groupBy(F.col("component").alias("g")).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
-    blocks = F.greatest(F.ceil(F.col("n") / (BLOCK_DOCUMENTS / 2)), F.ceil(F.col("s") / (BLOCK_SHINGLES / 2)))
-    sized = materialize(per_group.select("g", F.when((F.col("n") <= BLOCK_DOCUMENTS) & (F.col("s") <= BLOCK_SHINGLES), 1)
-                                         .otherwise(blocks).cast("int").alias("blocks")))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    other = F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 2, F.lit(0))))
-    # With more than one block, a block meets each of the others.
-    met = F.when(F.col("blocks") == 1, 0).otherwise(F.col("other") + (F.col("other") >= F.col("own")).cast("int"))
-    placed = (candidates.join(sized, F.col("component") == F.col("g")).withColumn("own", own).withColumn("other", other)
-              .withColumn("met", met).select("doc_id", "text", "component", F.least("own", "met").alias("i"),
-                                             F.greatest("own", "met").alias("j"), "blocks"))
-    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("component"), F.lit(1 << 30)) % F.lit(
-        max(1, sized.count() // GROUPS_PER_TASK_KEY))).otherwise(-1 - F.pmod(F.xxhash64("component", "i", "j"), F.lit(1 << 60)))
+
+def links_of_blocks(placed: DataFrame, groups: int, threshold: int) -> DataFrame:
+    """Links ``a``, ``b`` between documents of ``placed`` in the same ``component`` and
+    pair of blocks ``i``, ``j``, and whether these are two (``cut``).  Each pair of
+    blocks is a task; groups of a single block share tasks."""
+    shared = F.pmod(F.xxhash64("component"), F.lit(1 << 30)) % F.lit(max(1, groups // GROUPS_PER_TASK_KEY))
+    own = -1 - F.pmod(F.xxhash64("component", "i", "j"), F.lit(1 << 60))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         links = []
-        for _, block in rows.groupby(["component", "i", "j"], sort=False):
-            links += links_in_block(block["doc_id"].to_numpy(), [shingles(t) for t in block["text"]], threshold)
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+        for (_, i, j), block in rows.groupby(["component", "i", "j"], sort=False):
+            found = links_in_block(block["doc_id"].to_numpy(), [shingles(t) for t in block["text"]], threshold)
+            links += [(a, b, i != j) for a, b in found]
+        return pd.DataFrame(links, columns=["a", "b", "cut"]).astype({"a": "int64", "b": "int64", "cut": "bool"})
+
+    return (placed.select("doc_id", "text", "component", "i", "j", F.when(F.col("i") == F.col("j"), shared).otherwise(own).alias("task"))
+            .groupBy("task").applyInPandas(compare, "a long, b long, cut boolean"))
 
-    return placed.withColumn("task", task).groupBy("task").applyInPandas(compare, "a long, b long")
+
+def confirmed_links(candidates: DataFrame, threshold: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the similar documents of each candidate ``component``.
+
+    A group beyond the block size is cut into blocks by hash.  All of them meet the
+    first one, which connects nearly all of a group of near copies for twice its
+    rows.  Then blocks are cut anew by what is connected so far, and those that do not
+    belong to the same connected documents meet each other."""
+    per_group = candidates.groupBy(F.col("component").alias("g")).agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+    sized = materialize(per_group.select("g", blocks_for(F.col("n"), F.col("s")).alias("blocks")))
+    groups = sized.count()
+    last = F.col("blocks") - 1
+    met = F.when(F.col("own") == 0, F.sequence(F.least(F.lit(1), last), last)).otherwise(F.array(F.lit(0)))
+    placed = (candidates.join(sized, F.col("component") == F.col("g"))
+              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")).withColumn("met", F.explode(met))
+              .withColumn("i", F.least("own", "met")).withColumn("j", F.greatest("own", "met")))
+    links = materialize(links_of_blocks(placed, groups, threshold))
+    large = sized.where(F.col("blocks") > 1).select("g")
+    if large.isEmpty():
+        return links.select("a", "b")
+    connected = components(links.where("cut")).withColumnRenamed("component", "class")
+    members = materialize(candidates.select("doc_id", "n_shingles", "component").join(large, F.col("component") == F.col("g"), "left_semi")
+                          .join(connected, F.col("doc_id") == F.col("node"), "left")
+                          .select("doc_id", "n_shingles", "component", F.coalesce("class", "doc_id").alias("class")))
+    return links.select("a", "b").unionByName(
+        links_of_blocks(candidates.select("doc_id", "text").join(unmet_blocks(members), "doc_id"), groups, threshold).select("a", "b"))
+
+
+def unmet_blocks(members: DataFrame) -> DataFrame:
+    """``doc_id``, ``component``, ``i`` and ``j`` for every two blocks that must still
+    meet.  A connected ``class`` beyond the block size has blocks of its own, which
+    do not meet each other; smaller ones share blocks."""
+    total = [F.sum("n").alias("n"), F.sum("s").alias("s")]
+    classes = materialize(members.groupBy("component", "class").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s"))
+                          .withColumn("large", F.when(blocks_for(F.col("n"), F.col("s")) > 1, F.col("class"))))
+    shares = classes.groupBy("component", "large").agg(*total).withColumn("blocks", blocks_for(F.col("n"), F.col("s")))
+    group = Window.partitionBy("component")
+    before = group.orderBy("large").rowsBetween(Window.unboundedPreceding, -1)
+    shares = materialize(shares.select(
+        F.col("component").alias("g"), F.col("large").alias("l"), "blocks",
+        F.coalesce(F.sum("blocks").over(before), F.lit(0)).alias("first"), F.sum("blocks").over(group).alias("all")))
+    own = F.col("first") + F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
+    met = F.filter(F.sequence(F.lit(0).cast("long"), F.col("all") - 1), lambda b: F.when(F.col("l").isNull(), b != F.col("own"))
+                   .otherwise((b < F.col("first")) | (b >= F.col("first") + F.col("blocks"))))
+    return (members.select("doc_id", "class").join(classes.select("component", "class", "large"), "class")
+            .join(shares, (F.col("component") == F.col("g")) & F.col("large").eqNullSafe(F.col("l")))
+            .withColumn("own", own).withColumn("met", F.explode(met))
+            .select("doc_id", "component", F.least("own", "met").alias("i"), F.greatest("own", "met").alias("j")))
 
 
 def near_copies(docs: DataFrame, threshold: int = 75) -> DataFrame:

@@ -63,6 +63,38 @@ def test_blocks_find_links_across_a_large_group(spark, monkeypatch):
     assert near_copies.components(links).where("component = 0").count() == 15
 
 
+def test_large_groups_are_linked_as_by_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", 4)
+    draw = random.Random(8)
+    base = [f"w{i}" for i in range(100)]
+    texts = []
+    for i in range(60):  # two families of near copies, chains between and texts near the threshold
+        w = base[:50] + [f"v{k}" for k in range(50)] if i % 3 == 0 else list(base)
+        for at in draw.sample(range(100), draw.choice([0, 1, 2, 3, 4, 6])):
+            w[at] = f"new{i}"
+        texts.append(w)
+    sets = [{tuple(w[k:k + 5]) for k in range(96)} for w in texts]
+    group = list(range(60))
+    for a in range(60):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                least, other = sorted((group[a], group[b]))
+                group = [least if g == other else g for g in group]
+    assert 3 < len(set(group)) < 40
+    rows = spark.createDataFrame([(i, " ".join(w), len(sets[i]), 0) for i, w in enumerate(texts)],
+                                 "doc_id long, text string, n_shingles long, component long")
+    found = {r.node: r.component for r in near_copies.components(near_copies.confirmed_links(rows, 75)).collect()}
+    assert [found.get(i, i) for i in range(60)] == group
+
+
+def test_connected_documents_do_not_meet_again(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_DOCUMENTS", 4)
+    members = lambda alone: spark.createDataFrame([(i, 9, 0, i if i < alone else 99) for i in range(100)],
+                                                  "doc_id long, n_shingles long, component long, class long")
+    assert near_copies.unmet_blocks(members(0)).count() == 0
+    assert near_copies.unmet_blocks(members(1)).count() == 99 + 50  # one block meets the 50 of the others
+
+
 def test_repeats_equal_direct_search(docs, corpus):
     seen, expected = {}, {}
     for row in sorted(corpus, key=lambda r: r[0]):
