@@ -74,8 +74,9 @@ def described(text: Column) -> Column:
 
 
 def links_in_block(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> list[tuple[int, int]]:
-    """Links that connect whatever similar sets connect: pairs for which 100 times
-    the common shingles is at least ``threshold`` times all shingles of the two."""
+    """Links of every document to the least id it is connected with by similar sets:
+    pairs for which 100 times the common shingles is at least ``threshold`` times all
+    shingles of the two.  Such stars take the fewest rounds to join across blocks."""
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
     every = np.concatenate(sets)
@@ -101,12 +102,12 @@ def links_in_block(ids: np.ndarray, sets: list[np.ndarray], threshold: int) -> l
             root[x] = x = root[root[x]]
         return x
 
-    links = []
     for a, b in zip(left.tolist(), right.tolist()):
-        if (x := find(a)) != (y := find(b)):
-            root[y] = x
-            links.append((int(ids[a]), int(ids[b])))
-    return links
+        root[find(b)] = find(a)
+    least: dict[int, int] = {}
+    for i in np.argsort(ids).tolist():
+        least.setdefault(find(i), int(ids[i]))
+    return [(least[find(i)], int(x)) for i, x in enumerate(ids) if least[find(i)] != x]
 
 
 def blocks_for(n: Column, n_shingles: Column) -> Column:
