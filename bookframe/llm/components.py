@@ -20,6 +20,14 @@ def _star(edges: DataFrame, links: DataFrame, keep_node: bool) -> DataFrame:
     return moved.where(F.col("a") > F.col("b")).distinct()
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every ``a`` has one edge and is no ``b``."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")),
+                                          F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))).alias("end"))
+    return ends.groupBy("end.node").agg(F.sum("end.up").alias("up"), F.count("*").alias("n")).where(
+        (F.col("up") > 0) & (F.col("n") > 1)).count() == 0
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the least node reachable, for every node with an
     edge to another.  ``edges`` has the columns ``a`` and ``b``.
@@ -27,12 +35,9 @@ def components(edges: DataFrame) -> DataFrame:
     Alternates between linking each node's larger neighbours and its smaller ones
     to the least neighbour until only stars are left: a number of rounds that grows
     with the logarithm of the longest path."""
-    state = lambda e: tuple(e.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
     edges = materialize(edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where(F.col("a") > F.col("b")).distinct())
-    before = None
-    while (now := state(edges)) != before:
-        before = now
+    while not _only_stars(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = materialize(_star(edges, both, keep_node=False))
         edges = materialize(_star(large, large, keep_node=True))
