@@ -66,26 +66,26 @@ def text_counts(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) ->
 
 
 def boilerplate_words(docs: DataFrame, max_share: float = 0.05, min_texts: int = 10) -> DataFrame:
-    """``source``, ``text_hash`` and ``boilerplate`` (words in boilerplate
-    lines) for every text that has such lines.
+    """``host``, ``text_hash`` and ``boilerplate`` (words in boilerplate lines,
+    each as often as the text has it) for every text that has such lines.
 
     Copies of a text within a source count once, so a popular document does not
     turn its own lines into boilerplate.  A line must be in more than
     ``max_share`` of the source's texts and in ``min_texts`` at least.  A null
     source is a source of its own."""
-    line = F.explode(F.split("text", "\n"))
+    line = F.posexplode(F.split("text", "\n")).alias("place", "line")
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), "[0-9]", "0"), WORD_GAP, " "))
     lines = (docs.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host"),
-                         F.xxhash64("text").alias("text_hash"), line.alias("line"))
-             .select("host", "text_hash", plain.alias("line")).where(F.col("line") != "")
-             .select("host", "text_hash", F.xxhash64("line").alias("line_hash"),
+                         F.xxhash64("text").alias("text_hash"), line)
+             .select("host", "text_hash", "place", plain.alias("line")).where(F.col("line") != "")
+             .select("host", "text_hash", "place", F.xxhash64("line").alias("line_hash"),
                      (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("n")))
-    # One row per line of a distinct text; n is the line's words, the same in each copy.
-    once = materialize(lines.groupBy("host", "text_hash", "line_hash").agg(F.max("n").alias("n"),
-                                                                         F.count("*").alias("times")))
+    # Copies of a text agree on all columns, so this leaves each place in a distinct text once.
+    once = materialize(lines.distinct())
     texts = docs.groupBy(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")).agg(
         F.countDistinct(F.xxhash64("text")).alias("texts"))
-    common = (once.groupBy("host", "line_hash").count().where(F.col("count") >= min_texts).join(texts, "host")
+    common = (once.select("host", "line_hash", "text_hash").distinct().groupBy("host", "line_hash").count()
+              .where(F.col("count") >= min_texts).join(texts, "host")
               .where(F.col("count") > F.col("texts") * max_share).select("host", "line_hash"))
     return (once.join(materialize(common), ["host", "line_hash"], "left_semi")
             .groupBy("host", "text_hash").agg(F.sum("n").alias("boilerplate")))

@@ -123,6 +123,14 @@ def test_boilerplate_depletes_documents(spark):
     assert {r.doc_id for r in kept.where("kept").collect()} == set(range(12, 30))
 
 
+def test_boilerplate_counts_every_time_a_text_has_it(spark):
+    stamp = lambda i, k: f"Posted {k // 60}:{k % 60:02} by user {10000 + 1000 * i + k}"  # one line once digits count as equal
+    own = lambda i: " ".join("abcdefghijklmnopqrst"[i] + "x" * k for k in range(20))
+    rows = [(i, "\n".join([own(i % 20), *[stamp(i % 20, k + 600) for k in range(99)]]), "host") for i in range(23)]
+    judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(r.n_words, r.base_failed, r.kept) for r in judged.collect()} == {(515, False, False)}
+
+
 def test_mix_meets_targets_within_limits(spark):
     rows = [(i, "abc"[min(i // 40, 2)], i % 17) for i in range(200)] + [(900, None, 5), (901, "z", 0)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
