@@ -3,8 +3,8 @@ host repeats across its documents.
 
 Lines are compared after lower-casing, with digits as 0 and white space
 collapsed.  A line found in more than a share of a host's distinct texts is
-boilerplate.  A document is rejected when removing its boilerplate leaves too
-little of it, or when it fails the counts of its own text.
+boilerplate and is removed.  A document is rejected when that leaves too little
+of it, or when it fails the counts of its own text.
 """
 
 from __future__ import annotations
@@ -65,49 +65,64 @@ def text_counts(docs: DataFrame, min_words: int = 50, max_repeated: int = 50) ->
                               | (100 * F.col("n_repeat_words") > max_repeated * F.col("n_words")))
 
 
-def boilerplate_words(docs: DataFrame, max_share: float = 0.05, min_texts: int = 10) -> DataFrame:
-    """``host``, ``text_hash`` and ``boilerplate`` (words in boilerplate lines,
-    each as often as the text has it) for every text that has such lines.
+def host(source: Column) -> Column:
+    """The source as a key that is never null; a null source is a source of its own."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit(""))
+
+
+def boilerplate_lines(docs: DataFrame, max_share: float = 0.05, min_texts: int = 10) -> DataFrame:
+    """``host``, ``text_hash``, ``places`` (numbers of the boilerplate lines, from
+    0) and ``boilerplate`` (their words) for every text that has such lines.
 
     Copies of a text within a source count once, so a popular document does not
     turn its own lines into boilerplate.  A line must be in more than
-    ``max_share`` of the source's texts and in ``min_texts`` at least.  A null
-    source is a source of its own."""
+    ``max_share`` of the source's texts and in ``min_texts`` at least."""
     line = F.posexplode(F.split("text", "\n")).alias("place", "line")
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower("line"), "[0-9]", "0"), WORD_GAP, " "))
-    lines = (docs.select(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host"),
-                         F.xxhash64("text").alias("text_hash"), line)
+    lines = (docs.select(host(F.col("source")).alias("host"), F.xxhash64("text").alias("text_hash"), line)
              .select("host", "text_hash", "place", plain.alias("line")).where(F.col("line") != "")
              .select("host", "text_hash", "place", F.xxhash64("line").alias("line_hash"),
                      (F.length("line") - F.length(F.replace("line", F.lit(" "))) + 1).alias("n")))
     # Copies of a text agree on all columns, so this leaves each place in a distinct text once.
     once = materialize(lines.distinct())
-    texts = docs.groupBy(F.coalesce(F.concat(F.lit("="), "source"), F.lit("")).alias("host")).agg(
-        F.countDistinct(F.xxhash64("text")).alias("texts"))
+    texts = docs.groupBy(host(F.col("source")).alias("host")).agg(F.countDistinct(F.xxhash64("text")).alias("texts"))
     common = (once.select("host", "line_hash", "text_hash").distinct().groupBy("host", "line_hash").count()
               .where(F.col("count") >= min_texts).join(texts, "host")
               .where(F.col("count") > F.col("texts") * max_share).select("host", "line_hash"))
-    return (once.join(materialize(common), ["host", "line_hash"], "left_semi")
-            .groupBy("host", "text_hash").agg(F.sum("n").alias("boilerplate")))
+    return (once.join(materialize(common), ["host", "line_hash"], "left_semi").groupBy("host", "text_hash")
+            .agg(F.collect_list("place").alias("places"), F.sum("n").alias("boilerplate")))
+
+
+def without_lines(text: Column, places: Column) -> Column:
+    """The text without the lines at ``places``; the others stay as they are."""
+
+    def rest(lines: Column) -> Column:
+        left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
+        return F.array_join(F.transform(left, lambda i: F.get(lines, i)), "\n")
+
+    return F.when(places.isNull(), text).otherwise(bind(F.split(text, "\n"), rest))
 
 
 def judge(docs: DataFrame, max_share: float = 0.05, min_texts: int = 10, min_left: float = 0.3) -> DataFrame:
-    """The counts of ``text_counts`` and ``kept``: false for documents that fail
-    them or whose boilerplate leaves less than ``min_left`` of their words.
+    """The counts of ``text_counts``, ``text`` without its boilerplate lines, and
+    ``kept``: false for documents that fail the counts or have less than
+    ``min_left`` of their words left in that text.
 
-    Every row gets a verdict, repeated rows the same; extra columns are ignored."""
+    Every row gets a verdict, repeated rows the same; extra columns are ignored,
+    and a null text counts as empty."""
     plain = docs.select("doc_id", "source", F.coalesce(F.col("text"), F.lit("")).alias("text"))
-    removed = materialize(boilerplate_words(plain, max_share, min_texts))
-    counted = text_counts(plain).withColumns({
-        "host": F.coalesce(F.concat(F.lit("="), "source"), F.lit("")), "text_hash": F.xxhash64("text")}).drop("text")
+    removed = materialize(boilerplate_lines(plain, max_share, min_texts))
+    counted = text_counts(plain).withColumns({"host": host(F.col("source")), "text_hash": F.xxhash64("text")})
+    # The words left in the text, counted without it: who drops the text does not have it shuffled.
     left = F.col("n_words") - F.coalesce(F.col("boilerplate"), F.lit(0))
     return (counted.join(removed, ["host", "text_hash"], "left")
+            .withColumn("rest", without_lines(F.col("text"), F.col("places")))
             .withColumn("kept", ~F.col("base_failed") & (left >= F.col("n_words") * min_left))
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", F.coalesce("boilerplate", F.lit(0)).alias("boilerplate_words")))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                    "kept", F.coalesce("boilerplate", F.lit(0)).alias("boilerplate_words"), F.col("rest").alias("text")))
 
 
 def document_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    """Counts and keep-or-reject verdict of every document."""
+    """Counts and keep-or-reject verdict of every document, without the texts."""
     configure(spark)
-    return judge(spark.read.parquet(f"{root}/documents.parquet"))
+    return judge(spark.read.parquet(f"{root}/documents.parquet")).drop("text")

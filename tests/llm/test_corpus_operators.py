@@ -131,6 +131,16 @@ def test_boilerplate_counts_every_time_a_text_has_it(spark):
     assert {(r.n_words, r.base_failed, r.kept) for r in judged.collect()} == {(515, False, False)}
 
 
+def test_boilerplate_lines_are_removed_from_texts(spark):
+    own = ["\tkept  as it is " + "abcdefghijkl"[i] * 3 for i in range(12)]
+    rows = [(i, f"Page {i % 10}\n{own[i]}\n\n page  {i % 10} \nend {own[i]}", None) for i in range(12)] + [
+        (12, "Page 1\nPage 2", None), (13, None, None), (14, "Page 1\nno other text of the host", "host")]
+    judged = line_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(len(find_words(r.text)) == r.n_words - r.boilerplate_words for r in judged)
+    assert {r.doc_id: r.text for r in judged} == {
+        **{i: f"{own[i]}\n\nend {own[i]}" for i in range(12)}, 12: "", 13: "", 14: rows[14][1]}
+
+
 def test_mix_meets_targets_within_limits(spark):
     rows = [(i, "abc"[min(i // 40, 2)], i % 17) for i in range(200)] + [(900, None, 5), (901, "z", 0)]
     mixed = mixing.mix(spark.createDataFrame(rows, "doc_id long, source string, size long")).toPandas()
