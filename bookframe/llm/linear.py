@@ -28,21 +28,26 @@ class SparseRows:
 
 def fit_logistic(rows: SparseRows, labels: np.ndarray, width: int, swapped: SparseRows | None = None,
                  originals: np.ndarray | None = None, penalty: float = 0.0, decay: float = 1e-4,
-                 steps: int = 400, rate: float = 0.1) -> tuple[np.ndarray, float]:
+                 steps: int = 400, rate: float = 0.1, weights: np.ndarray | None = None) -> tuple[np.ndarray, float]:
     """Weights and bias for labels between 0 and 1, by full-batch Adam.
 
     With ``swapped``, row i of it is a variant of row ``originals[i]`` that should
-    score the same: ``penalty`` weighs the mean squared difference of the two."""
+    score the same: ``penalty`` weighs the mean squared difference of the two.
+    A row counts ``weights`` times, or once without them."""
+    weights = np.ones(rows.n) if weights is None else weights
+    part = weights / weights.sum()
+    if swapped is not None and swapped.n:
+        swapped_part = weights[originals] / weights[originals].sum()
     w, bias = np.zeros(width), 0.0
     first, second = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, steps + 1):
-        error = (sigmoid(rows.dot(w) + bias) - labels) / max(rows.n, 1)
+        error = (sigmoid(rows.dot(w) + bias) - labels) * part
         grad = rows.back(error, width) + decay * w
         if swapped is not None and swapped.n:
             gap = np.zeros(rows.n)
-            difference = rows.dot(w)[originals] - swapped.dot(w)
+            difference = (rows.dot(w)[originals] - swapped.dot(w)) * swapped_part
             np.add.at(gap, originals, difference)
-            grad += 2 * penalty / swapped.n * (rows.back(gap, width) - swapped.back(difference, width))
+            grad += 2 * penalty * (rows.back(gap, width) - swapped.back(difference, width))
         full = np.append(grad, error.sum())
         first = 0.9 * first + 0.1 * full
         second = 0.999 * second + 0.001 * full * full

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from ..session import configure, materialize
 from .linear import SparseRows, fit_logistic, sigmoid
+from .sampling import draw_texts
 from .text import WORD_PATTERN
 
 WORD = re.compile(WORD_PATTERN)
@@ -123,17 +124,18 @@ def train(docs: DataFrame, max_rows: int = 20_000) -> tuple[np.ndarray, float]:
     """Weights and bias of the scorer, from ``text`` alone.
 
     All documents count in the expectation-maximisation; the scorer is fitted to
-    at most about ``max_rows`` of them, drawn by hash of the text."""
-    seen = materialize(docs.select(F.xxhash64("text").alias("draw"), described(F.col("text")).alias("d"))
-                       .select("draw", "d.*"))
+    at most ``max_rows`` distinct texts, weighted by their copies.  A null text
+    is a copy of the empty one."""
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    seen = materialize(docs.select(text_hash.alias("text_hash"), described(F.col("text")).alias("d"))
+                       .select("text_hash", "d.*"))
     patterns = {r[0]: r[1] for r in seen.groupBy("votes").count().collect()}
     labels, _ = weak_labels(patterns)
-    share = max_rows / max(sum(patterns.values()), 1)
-    sample = (seen.where(F.pmod("draw", F.lit(1 << 20)) < int(share * (1 << 20)))
-              .select("votes", "features", "amounts").toPandas())
+    sample = draw_texts(seen, ["text_hash"], max_rows).toPandas()
     rows = SparseRows([np.asarray(f) for f in sample["features"]],
                       [np.asarray(a, dtype=float) for a in sample["amounts"]] or None)
-    return fit_logistic(rows, sample["votes"].map(labels).to_numpy(dtype=float), DIMENSIONS, decay=1e-5)
+    return fit_logistic(rows, sample["votes"].map(labels).to_numpy(dtype=float), DIMENSIONS, decay=1e-5,
+                        weights=sample["weight"].to_numpy(dtype=float))
 
 
 def quality(text: Column, weights: np.ndarray, bias: float) -> Column:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ..session import configure, materialize
 from .linear import SparseRows, fit_logistic, sigmoid
+from .sampling import draw_texts
 
 LETTERS = re.compile(r"[^\W\d_]+")
 PREFIXES = (4, 5, 6)
@@ -72,20 +73,23 @@ def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, ma
         min_rows: int = 3, min_evidence: float = 8.0, penalty: float = 1.0) -> tuple[dict[int, float], float]:
     """Weights by feature hash, and the bias, from ``text`` and ``label`` (0 or 1).
 
-    ``max_rows`` bounds the training sample, which is drawn by hash of the text.
+    The training sample has at most ``max_rows`` distinct texts, weighted by their
+    copies; a null text is a copy of the empty one.
     Only features in ``min_rows`` rows or more whose chi-square statistic with
     the label is at least ``min_evidence`` get a weight.  Rows without a label
     are left out; without rows of both labels every text scores the base rate."""
-    rows = labelled.where(F.col("label").isNotNull())
-    share = max_rows / max(rows.count(), 1)
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
-    sample = materialize(sample.select(F.col("label").cast("double").alias("label"), training_features(terms).alias("f"))
-                         .select("label", "f.own", "f.swapped"))
-    n, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
+    rows = (labelled.where(F.col("label").isNotNull())
+            .select(F.col("label").cast("double").alias("label"), F.coalesce("text", F.lit("")).alias("text"))
+            .withColumn("text_hash", F.xxhash64("text")))
+    sample = materialize(draw_texts(rows, ["text_hash", "label"], max_rows)
+                         .select("label", "weight", training_features(terms).alias("f"))
+                         .select("label", "weight", "f.own", "f.swapped"))
+    toxic = F.sum(F.col("label") * F.col("weight"))
+    n, positive = sample.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.coalesce(toxic, F.lit(0.0))).first()
     if not 0 < positive < n:
         return {}, float(np.log((positive + 0.5) / (n - positive + 0.5)))
-    seen = (sample.select("label", F.explode(F.array_distinct("own")).alias("feature"))
-            .groupBy("feature").agg(F.count("*").alias("df"), F.sum("label").alias("pos")))
+    seen = (sample.select("label", "weight", F.explode(F.array_distinct("own")).alias("feature"))
+            .groupBy("feature").agg(F.sum("weight").alias("df"), toxic.alias("pos")))
     expected = F.col("df") * F.lit(positive / n)
     evidence = (F.pow(F.col("pos") - expected, 2) / expected / F.lit(1 - positive / n) / (1 - F.col("df") / F.lit(n + 1.0)))
     chosen = sorted(r[0] for r in seen.where((F.col("df") >= min_rows) & (evidence >= min_evidence))
@@ -98,13 +102,14 @@ def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, ma
             at = np.searchsorted(keys, f).clip(max=max(len(keys) - 1, 0))
             return at[keys[at] == f] if len(keys) else at[:0]
         for batch in batches:
-            yield pd.DataFrame({"label": batch["label"], "own": batch["own"].map(places),
+            yield pd.DataFrame({"label": batch["label"], "weight": batch["weight"], "own": batch["own"].map(places),
                                 "swapped": batch["swapped"].map(lambda f: None if f is None else places(f))})
 
-    small = sample.mapInPandas(narrow, "label double, own array<long>, swapped array<long>").toPandas()
+    small = sample.mapInPandas(narrow, "label double, weight double, own array<long>, swapped array<long>").toPandas()
     named = np.flatnonzero(small["swapped"].notna())
     w, bias = fit_logistic(SparseRows(list(small["own"])), small["label"].to_numpy(), len(keys),
-                           SparseRows(list(small["swapped"].iloc[named])) if len(named) else None, named, penalty)
+                           SparseRows(list(small["swapped"].iloc[named])) if len(named) else None, named, penalty,
+                           weights=small["weight"].to_numpy())
     return dict(zip(chosen, w.tolist())), bias
 
 
