@@ -1,85 +1,43 @@
-"""Streaming state per symbol for running profit and loss, and per writer
-for live sequence alerts."""
+"""Running profit and loss per symbol from growing tables of quotes and orders,
+and streaming state per writer for live sequence alerts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-PNL_STATE = ("q_seq array<long>, q_ts array<long>, q_bid array<double>, q_ask array<double>, "
-             "o_id array<long>, o_ts array<long>, o_side array<int>, o_qty array<double>, version long")
-PNL_OUT = ("symbol string, n_fills long, position double, cash double, mark double, pnl double, version long")
-
-
-def _pnl_step(latency_us: int):
-    def step(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        symbol = key[0]
-        if state.exists:
-            q_seq, q_ts, q_bid, q_ask, o_id, o_ts, o_side, o_qty, version = state.get
-            q = pd.DataFrame({"seq": q_seq, "ts": q_ts, "bid": q_bid, "ask": q_ask})
-            o = pd.DataFrame({"id": o_id, "ts": o_ts, "side": o_side, "qty": o_qty})
-        else:
-            q = pd.DataFrame({"seq": [], "ts": [], "bid": [], "ask": []})
-            o = pd.DataFrame({"id": [], "ts": [], "side": [], "qty": []})
-            version = 0
-        new = pd.concat(list(pdfs), ignore_index=True)
-        nq = new[new["kind"] == "quote"]
-        no = new[new["kind"] == "order"]
-        q = pd.concat([q, pd.DataFrame({"seq": nq["event_id"], "ts": nq["ts_us"], "bid": nq["bid_price"],
-                                        "ask": nq["ask_price"]})], ignore_index=True).drop_duplicates("seq")
-        o = pd.concat([o, pd.DataFrame({"id": no["event_id"], "ts": no["ts_us"], "side": no["side"],
-                                        "qty": no["quantity"]})], ignore_index=True).drop_duplicates("id")
-        q = q.sort_values(["ts", "seq"], kind="mergesort").reset_index(drop=True)
-        fills = o[o["side"].notna() & o["qty"].notna()]
-        q_ts_arr = q["ts"].to_numpy(dtype=np.int64)
-        idx = np.searchsorted(q_ts_arr, fills["ts"].to_numpy(dtype=np.int64), side="right") - 1
-        has = idx >= 0
-        bid = np.where(has, q["bid"].to_numpy(dtype=float)[np.maximum(idx, 0)] if len(q) else 0.0, 0.0)
-        ask = np.where(has, q["ask"].to_numpy(dtype=float)[np.maximum(idx, 0)] if len(q) else 0.0, 0.0)
-        side = fills["side"].to_numpy(dtype=float)
-        qty = fills["qty"].to_numpy(dtype=float)
-        buy_px = np.where(ask > 0, ask, bid)
-        sell_px = np.where(bid > 0, bid, ask)
-        price = np.where(has, np.where(side == 1, buy_px, sell_px), 0.0)
-        flow = side * qty
-        position, cash = float(flow.sum()), float(-(flow * price).sum())
-        if len(q):
-            b, a = float(q["bid"].iloc[-1]), float(q["ask"].iloc[-1])
-            mark = (b + a) / 2 if (b > 0 and a > 0) else (b if b > 0 else (a if a > 0 else 0.0))
-        else:
-            mark = 0.0
-        pnl = cash + position * mark if mark > 0 else cash
-        version += 1
-        state.update((q["seq"].astype("int64").tolist(), q["ts"].astype("int64").tolist(),
-                      q["bid"].astype(float).tolist(), q["ask"].astype(float).tolist(),
-                      o["id"].astype("int64").tolist(), o["ts"].astype("int64").tolist(),
-                      [None if pd.isna(x) else int(x) for x in o["side"]],
-                      [None if pd.isna(x) else float(x) for x in o["qty"]], version))
-        yield pd.DataFrame([(symbol, len(fills), position, cash, mark, pnl, version)],
-                           columns=["symbol", "n_fills", "position", "cash", "mark", "pnl", "version"])
-    return step
-
-
-def stream_pnl_updates(quotes: DataFrame, orders: DataFrame, latency_us: int = 5000) -> DataFrame:
-    """Per-symbol profit and loss rows, one per update, numbered by ``version``.
-
-    The state keeps the symbol's quotes and orders, so an order is priced by
-    the quote prevailing at its time even when that quote arrives later; no
-    watermark drops input.  The latest version per symbol is the current value.
-    """
-    q = quotes.select("symbol", "ts_us", F.lit("quote").alias("kind"), F.col("quote_seq").alias("event_id"),
-                      "bid_price", "ask_price", F.lit(None).cast("int").alias("side"),
-                      F.lit(None).cast("double").alias("quantity"))
-    o = orders.select("symbol", "ts_us", F.lit("order").alias("kind"), F.col("order_id").alias("event_id"),
-                      F.lit(None).cast("double").alias("bid_price"), F.lit(None).cast("double").alias("ask_price"),
-                      "side", "quantity")
-    return q.unionByName(o).groupBy("symbol").applyInPandasWithState(
-        _pnl_step(latency_us), PNL_OUT, PNL_STATE, "append", GroupStateTimeout.NoTimeout)
+from bookframe.operators import trades
+
+
+def pnl_events(quotes: DataFrame, orders: DataFrame) -> DataFrame:
+    """Quotes and orders as one stream, told apart by ``kind``."""
+    return quotes.withColumn("kind", F.lit("quote")).unionByName(orders.withColumn("kind", F.lit("order")),
+                                                                 allowMissingColumns=True)
+
+
+def pnl_updates(events: str, updates: str, latency_us: int = trades.DEFAULT_LATENCY_US) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that appends a micro-batch of ``pnl_events`` to
+    the table ``events``, and every symbol's profit and loss to ``updates``, with
+    the number of the micro-batch as ``version``.
+
+    All events so far are priced again, in buckets of time, so an order gets the
+    quote prevailing at its time even when that quote arrives later, and no
+    task holds a symbol's history.  A micro-batch that is repeated after a failure
+    is appended again; copies of quotes and orders count once."""
+
+    def update(batch: DataFrame, version: int) -> None:
+        batch.write.mode("append").partitionBy("kind").parquet(events)
+        seen = batch.sparkSession.read.schema(batch.schema).parquet(events)
+        quotes, orders = seen.where("kind = 'quote'"), seen.where("kind = 'order'")
+        ledger = trades.trade_ledger(quotes, orders, latency_us)
+        (trades.mark_to_market_pnl(ledger, trades.mark_price(quotes)).withColumn("version", F.lit(version).cast("long"))
+         .write.mode("append").parquet(updates))
+
+    return update
 
 
 SEQ_STATE = "last_ts timestamp, last_sequence long"

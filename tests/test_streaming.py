@@ -1,3 +1,5 @@
+import os
+
 from pyspark.sql import functions as F
 
 from bookframe.plans import feed, quotes, streams, trades
@@ -31,10 +33,24 @@ def test_stream_pnl_equals_batch(spark, out_dir):
     def rounded(df):
         return df.select("symbol", "n_fills", *[F.round(c, 6).alias(c) for c in ("position", "cash", "mark", "pnl")])
     assert _same(rounded(got), rounded(want))
+    assert not os.path.exists(os.path.join(out_dir, "_checkpoints", "updates", "state", "0"))  # no history in state
+
+
+def test_pnl_of_quotes_that_arrive_late_and_twice(spark, out_dir):
+    from bookframe.streaming.quotes import pnl_events, pnl_updates
+    quotes = spark.createDataFrame([(1, "A", 10, 99.0, 1.0, 101.0, 1.0), (2, "A", 30, 101.0, 1.0, 103.0, 1.0)],
+                                   "quote_seq long, symbol string, ts_us long, bid_price double, bid_volume double, "
+                                   "ask_price double, ask_volume double")
+    orders = spark.createDataFrame([(7, "A", 20, 1, 2.0)], "order_id long, symbol string, ts_us long, side int, quantity double")
+    update = pnl_updates(os.path.join(out_dir, "events"), os.path.join(out_dir, "updates"))
+    for version, (q, o) in enumerate([(quotes.limit(0), orders), (quotes, orders.limit(0)), (quotes, orders)]):
+        update(pnl_events(q, o), version)
+    got = spark.read.parquet(os.path.join(out_dir, "updates")).orderBy("version").collect()
+    assert [(r.n_fills, r.position, r.cash, r.mark, r.pnl) for r in got] == [
+        (1, 2.0, 0.0, 0.0, 0.0), (1, 2.0, -202.0, 102.0, 2.0), (1, 2.0, -202.0, 102.0, 2.0)]
 
 
 def test_ingest_stream_store_holds_each_snapshot_once(spark, out_dir):
-    import os
     from bookframe.plans.storage import stored_line_keys
     root = sf_dir("sf0.001")
     snaps = streams.l2_ingest_stream(spark, root, out_dir=out_dir)
