@@ -45,7 +45,7 @@ def shape(word: str) -> str:
     letters = lambda m: "AA" if len(m[0]) > 1 and m[0].isupper() else "Aa" if m[0][0].isupper() else "a"
     for pattern, mark in _RUNS:
         word = pattern.sub(mark or letters, word)
-    return word[:12]
+    return word
 
 
 def describe(text: str | None, known: dict[str, str]) -> tuple[dict[str, float], list[int], list[float]]:
@@ -71,7 +71,7 @@ def describe(text: str | None, known: dict[str, str]) -> tuple[dict[str, float],
         "separators": share(lambda s: s == "|")}
     features: Counter[int] = Counter()
     for s, c in shapes.items():
-        features[crc32(s.encode()) % DIMENSIONS] += c / n
+        features[crc32(s[:12].encode()) % DIMENSIONS] += c / n  # long words differ too much to learn from whole
     features[crc32(b"repeated") % DIMENSIONS] += measures["repeated"] ** 4
     features[crc32(b"longest run") % DIMENSIONS] += measures["longest_run"]
     return measures, list(features), [float(v) for v in features.values()]

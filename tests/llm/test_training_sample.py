@@ -1,4 +1,4 @@
-"""Samples that models are trained on, on rows made up here."""
+"""Samples and measures that models are trained on, on rows made up here."""
 
 import numpy as np
 
@@ -27,3 +27,8 @@ def test_all_texts_are_drawn_when_they_fit(spark):
     rows = spark.createDataFrame([(i % 7,) for i in range(20)], "k int")
     drawn = {r.k: r.weight for r in sampling.draw_texts(rows, ["k"], 20).collect()}
     assert drawn == {k: 3.0 if k < 6 else 2.0 for k in range(7)}
+
+
+def test_signs_far_back_in_a_word_count():
+    measures, _, _ = quality_model.describe("a-b-c-d-e-f-g-h#! plain", {})
+    assert measures["symbols"] == measures["exclaimed"] == 0.5
