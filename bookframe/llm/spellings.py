@@ -39,6 +39,7 @@ SYMBOL_GROUP = np.array([BY_FREQUENCY.index(chr(97 + i)) % GROUPS for i in range
 COUNTED_WORDS = 500_000
 TILE = 16_384
 ROWS = 1_024
+CHECKED = 200_000  # pairs checked letter by letter at once
 
 
 def count_words(noise: int, least_length: int):
@@ -100,31 +101,42 @@ def one_edit(short: np.ndarray, long: np.ndarray) -> np.ndarray:
     return before + after >= (n if long.shape[1] > n else n - 1)
 
 
-def near_in_block(a: pd.DataFrame, b: pd.DataFrame, pair: int, same: bool) -> Iterator[tuple[pd.DataFrame, pd.DataFrame]]:
-    """Rows of ``a`` and of ``b`` whose words are one edit apart.  All words of ``a``
-    have one length and all of ``b`` the same or one more; ``same``: they are the same rows."""
-    words_a, words_b = list(a["word"]), list(b["word"])
-    counts_a, counts_b = letter_counts(words_a), letter_counts(words_b)
-    # Sums in 32-bit numbers are exact up to 2**24.
-    exact = np.float32 if len(words_b[0]) < 2048 else np.float64
-    dense_b = counts_b.astype(exact)
-    size_b = (dense_b * dense_b).sum(axis=1)
-    for at in range(0, len(a), ROWS):
-        part = counts_a[at:at + ROWS].astype(exact)
-        gaps = (part * part).sum(axis=1)[:, None] + size_b - 2 * (part @ dense_b.T)
-        i, j = np.nonzero((gaps > 0) & (gaps <= 2))
-        i += at
-        if same:
-            i, j = i[i < j], j[i < j]
-        # Words may share several blocks; the first of them reports the pair.
-        changed = counts_a[i] != counts_b[j]
-        differ = np.stack([changed[:, SYMBOL_GROUP == g].any(axis=1) for g in range(GROUPS)])
-        first = np.stack([~(differ[x] | differ[y]) for x, y in GROUP_PAIRS]).argmax(axis=0)
-        i, j = i[first == pair], j[first == pair]
-        if len(i):
-            near = one_edit(letter_matrix([words_a[x] for x in i]), letter_matrix([words_b[x] for x in j]))
-            if near.any():
-                yield a.iloc[i[near]], b.iloc[j[near]]
+class Rows:
+    """Words with their counts in the corpus and their letter counts."""
+
+    def __init__(self, frame: pd.DataFrame):
+        self.words, self.n, self.length = (frame[c].to_numpy() for c in ("word", "n", "length"))
+        letters = letter_counts(list(self.words))
+        # Differs between words whose counts of the group are 1 or 2 apart.
+        self.groups = letters @ ((SYMBOL_GROUP[:, None] == np.arange(GROUPS)) * np.arange(1, SYMBOLS + 1)[:, None])
+        # Sums in 32-bit numbers are exact up to 2**24.
+        self.dense = letters.astype(np.float32 if self.length.max() < 2048 else np.float64)
+        self.size = (self.dense * self.dense).sum(axis=1)
+
+    def close(self, a: np.ndarray, b: np.ndarray, same: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places out of ``a`` and out of ``b`` whose letter counts are at a squared
+        distance of 1 or 2, each two once when ``a`` and ``b`` are the ``same``."""
+        dense, size = self.dense[b].T, self.size[b]
+        for at in range(0, len(a), ROWS):
+            part = a[at:at + ROWS]
+            gaps = self.size[part][:, None] + size - 2 * (self.dense[part] @ dense)
+            i, j = np.nonzero((gaps > 0) & (gaps <= 2))
+            if len(i):
+                i, j = part[i], b[j]
+                yield (i[i < j], j[i < j]) if same else (i, j)
+
+    def near(self, i: np.ndarray, j: np.ndarray, pair: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the words at ``i`` and ``j``, which met in a block of ``pair``, that
+        are one edit apart.  Words may share several blocks; the first reports them."""
+        differ = (self.groups[i] != self.groups[j]).T
+        first = np.stack([~(differ[x] | differ[y]) for x, y in GROUP_PAIRS]).argmax(axis=0) == pair
+        i, j = i[first], j[first]
+        found = np.zeros(len(i), bool)
+        lengths = self.length[i] * 2 + (self.length[j] > self.length[i])
+        for value in np.unique(lengths):
+            at = np.flatnonzero(lengths == value)
+            found[at] = one_edit(letter_matrix(self.words[i[at]]), letter_matrix(self.words[j[at]]))
+        return i[found], j[found]
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -139,46 +151,75 @@ def near_words(words: DataFrame) -> DataFrame:
               .select("pair", "key", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"),
                       "tile", F.length("word").alias("length"), "word", "n"))
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for block in blocks(batches, ["pair", "key", "low", "high"]):
-            pair, apart = int(block["pair"].iloc[0]), block["low"].iloc[0] != block["high"].iloc[0]
-            lengths = dict(iter(block.groupby("length")))
-            for length, rows in lengths.items():
-                longer = lengths.get(length + 1)
-                if apart:
-                    low, high = rows[rows["tile"] == rows["low"]], rows[rows["tile"] == rows["high"]]
-                    meetings = [(low, high, False)]
-                    if longer is not None:
-                        meetings += [(low, longer[longer["tile"] == longer["high"]], False),
-                                     (high, longer[longer["tile"] == longer["low"]], False)]
-                else:
-                    meetings = [(rows, rows, True)] + ([(rows, longer, False)] if longer is not None else [])
-                for a, b, same in meetings:
-                    if len(a) and len(b) and not (same and len(a) == 1):
-                        for x, y in near_in_block(a, b, pair, same):
-                            yield pd.DataFrame({"word": [*x["word"], *y["word"]], "near": [*y["word"], *x["word"]],
-                                                "near_n": [*y["n"], *x["n"]]})
-
     by_block = ["pair", "key", "low", "high"]
-    return (placed.repartition(*by_block).sortWithinPartitions(*by_block)
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part in whole_blocks(batches, by_block):
+            rows, found, waiting = Rows(part), [], 0
+            for pair, a, b, same in meetings(part, by_block):
+                for i, j in rows.close(a, b, same):
+                    found.append((i, j, np.full(len(i), pair)))
+                    waiting += len(i)
+                    if waiting > CHECKED:
+                        yield both_ways(rows, found)
+                        found, waiting = [], 0
+            if found:
+                yield both_ways(rows, found)
+
+    return (placed.repartition(*by_block).sortWithinPartitions(*by_block, "length")
             .mapInPandas(compare, "word string, near string, near_n long"))
 
 
-def blocks(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
-    """Runs of rows that agree on the columns ``by``, each whole, from sorted
-    batches.  Runs of one row are left out."""
-    rest = None
+def both_ways(rows: Rows, found: list[tuple[np.ndarray, ...]]) -> pd.DataFrame:
+    i, j = rows.near(*map(np.concatenate, zip(*found)))
+    return pd.DataFrame({"word": pd.Series([*rows.words[i], *rows.words[j]], dtype=object),
+                         "near": pd.Series([*rows.words[j], *rows.words[i]], dtype=object),
+                         "near_n": np.concatenate([rows.n[j], rows.n[i]])})
+
+
+def edges(*columns: np.ndarray) -> np.ndarray:
+    """Where runs of rows with equal values start, and the end of the last."""
+    changes = np.zeros(max(len(columns[0]) - 1, 0), bool)
+    for c in columns:
+        changes |= c[1:] != c[:-1]
+    return np.concatenate([[0], np.flatnonzero(changes) + 1, [len(columns[0])]])
+
+
+def whole_blocks(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of sorted batches again, cut only where a block ends."""
+    rest: list[pd.DataFrame] = []
     for batch in batches:
-        rest = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        keys = rest[by].to_numpy()
-        edges = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
-        starts = np.concatenate([[0], edges])
-        for a, b in zip(starts, edges):
-            if b - a > 1:
-                yield rest.iloc[a:b]
-        rest = rest.iloc[starts[-1]:]
-    if rest is not None and len(rest) > 1:
-        yield rest
+        starts = edges(*[batch[c].to_numpy() for c in by])[:-1] if len(batch) else []
+        same = bool(rest) and len(batch) and tuple(rest[-1][by].iloc[-1]) == tuple(batch[by].iloc[0])
+        if len(starts) > (1 if same else 0):
+            if rest or starts[-1]:
+                yield pd.concat([*rest, batch.iloc[:starts[-1]]], ignore_index=True)
+            rest = [batch.iloc[starts[-1]:]]
+        elif len(batch):
+            rest.append(batch)
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+def meetings(part: pd.DataFrame, by: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray, bool]]:
+    """The places of words to compare, a length with itself and with the next, for
+    every block: its pair of letter groups, the two sides, and whether these are the same."""
+    pair, low, high, tile, length = (part[c].to_numpy() for c in ("pair", "low", "high", "tile", "length"))
+    runs = edges(*[part[c].to_numpy() for c in by], length)
+    block = np.searchsorted(edges(*[part[c].to_numpy() for c in by]), runs[:-1], "right")
+    for r, (start, end) in enumerate(zip(runs, runs[1:])):
+        own = np.arange(start, end)
+        longer = r + 1 < len(block) and block[r + 1] == block[r] and length[end] == length[start] + 1
+        following = np.arange(end, runs[r + 2]) if longer else own[:0]
+        if low[start] == high[start]:
+            sides = [(own, own, True), (own, following, False)]
+        else:
+            from_low, from_high = own[tile[own] == low[start]], own[tile[own] == high[start]]
+            sides = [(from_low, from_high, False), (from_low, following[tile[following] == high[start]], False),
+                     (from_high, following[tile[following] == low[start]], False)]
+        for a, b, same in sides:
+            if len(a) > same and len(b):
+                yield int(pair[start]), a, b, same
 
 
 def roots(forms: DataFrame) -> DataFrame:

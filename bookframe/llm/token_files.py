@@ -265,7 +265,7 @@ def read_documents(files: DataFrame, folder: str, at_once: int = 1 << 20) -> Dat
                                             "n_tokens": ends[done:stop] - starts, "ids_crc32": sums})
                         done = stop
 
-    return (placed.repartition("path")
+    return (placed.repartition(max(files.count(), 1))
             .mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 
