@@ -71,7 +71,7 @@ def describe(text: str | None, known: dict[str, str]) -> tuple[dict[str, float],
         "separators": share(lambda s: s == "|")}
     features: Counter[int] = Counter()
     for s, c in shapes.items():
-        features[crc32(s[:12].encode()) % DIMENSIONS] += c / n  # long words differ too much to learn from whole
+        features[crc32(s.encode()) % DIMENSIONS] += c / n
     features[crc32(b"repeated") % DIMENSIONS] += measures["repeated"] ** 4
     features[crc32(b"longest run") % DIMENSIONS] += measures["longest_run"]
     return measures, list(features), [float(v) for v in features.values()]
@@ -105,7 +105,7 @@ def weak_labels(patterns: dict[str, int], steps: int = 100) -> tuple[dict[str, f
 
     Each heuristic knows one kind of fault, so the first guess is that a document
     with any bad vote is bad."""
-    votes = np.array([["01-".index(v) for v in p] for p in patterns]).reshape(len(patterns), -1)
+    votes = np.array([["01-".index(v) for v in p] for p in patterns], dtype=int).reshape(-1, len(BOUNDS) if not patterns else len(next(iter(patterns))))
     outcome = np.eye(3)[votes]  # pattern, heuristic, vote
     count = np.array(list(patterns.values()), dtype=float)
     good = np.where((votes == 0).any(axis=1), 0.05, 0.95)

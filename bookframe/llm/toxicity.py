@@ -69,20 +69,41 @@ def training_features(terms: Sequence[Sequence[str]]) -> Column:
     return kernel("text")
 
 
-def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, max_rows: int = 20_000,
-        min_rows: int = 3, min_evidence: float = 8.0, penalty: float = 1.0) -> tuple[dict[int, float], float]:
-    """Weights by feature hash, and the bias, from ``text`` and ``label`` (0 or 1).
+def draw_labelled(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> DataFrame:
+    """``text``, ``label`` and ``weight`` of at most ``max_rows`` labelled documents.
+
+    ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``label``.  Texts
+    are drawn by their hash, and only those drawn are read: no text is shuffled.
+    Copies of a text with the same label are drawn once and add to its weight; a
+    null text is a copy of the empty one.  Rows without a label are left out."""
+    text = F.coalesce("text", F.lit(""))
+    hashed = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    known = labels.where(F.col("label").isNotNull()).select("doc_id", F.col("label").cast("double").alias("label"))
+    pairs = materialize(hashed.select("doc_id", "text_hash").join(known, "doc_id"))
+    drawn = draw_texts(pairs, ["text_hash", "label"], max_rows)
+    return (hashed.join(F.broadcast(drawn), ["doc_id", "text_hash"]).dropDuplicates(["text_hash", "label"])
+            .select("text", "label", "weight"))
 
-    The training sample has at most ``max_rows`` distinct texts, weighted by their
-    copies; a null text is a copy of the empty one.
-    Only features in ``min_rows`` rows or more whose chi-square statistic with
-    the label is at least ``min_evidence`` get a weight.  Rows without a label
-    are left out; without rows of both labels every text scores the base rate."""
+
+def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, max_rows: int = 20_000,
+        **options: float) -> tuple[dict[int, float], float]:
+    """``fit_sample`` on at most ``max_rows`` distinct texts out of ``text`` and
+    ``label``, weighted by their copies.  Rows without a label are left out."""
     rows = (labelled.where(F.col("label").isNotNull())
             .select(F.col("label").cast("double").alias("label"), F.coalesce("text", F.lit("")).alias("text"))
             .withColumn("text_hash", F.xxhash64("text")))
-    sample = materialize(draw_texts(rows, ["text_hash", "label"], max_rows)
-                         .select("label", "weight", training_features(terms).alias("f"))
+    return fit_sample(draw_texts(rows, ["text_hash", "label"], max_rows), terms, **options)
+
+
+def fit_sample(sample: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, min_rows: int = 3,
+        min_evidence: float = 8.0, penalty: float = 1.0) -> tuple[dict[int, float], float]:
+    """Weights by feature hash, and the bias, from ``text``, ``label`` (0 or 1) and
+    ``weight``, a sample that fits on one machine.
+
+    Only features in ``min_rows`` rows or more whose chi-square statistic with
+    the label is at least ``min_evidence`` get a weight.  Without rows of both
+    labels every text scores the base rate."""
+    sample = materialize(sample.select("label", "weight", training_features(terms).alias("f"))
                          .select("label", "weight", "f.own", "f.swapped"))
     toxic = F.sum(F.col("label") * F.col("weight"))
     n, positive = sample.agg(F.coalesce(F.sum("weight"), F.lit(0.0)), F.coalesce(toxic, F.lit(0.0))).first()
@@ -93,7 +114,7 @@ def fit(labelled: DataFrame, terms: Sequence[Sequence[str]] = IDENTITY_TERMS, ma
     expected = F.col("df") * F.lit(positive / n)
     evidence = (F.pow(F.col("pos") - expected, 2) / expected / F.lit(1 - positive / n) / (1 - F.col("df") / F.lit(n + 1.0)))
     chosen = sorted(r[0] for r in seen.where((F.col("df") >= min_rows) & (evidence >= min_evidence))
-                    .orderBy(evidence.desc(), "feature").limit(1 << 16).select("feature").collect())
+                    .select("feature").collect())
     keys = np.array(chosen, dtype=np.int64)
 
     def narrow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -141,9 +162,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, held_out: Column, thresh
 
     Only labelled documents outside ``held_out`` (a condition on ``doc_id``) are
     learned from, and only their text.  Repeated rows are scored each."""
-    train = (docs.select("doc_id", "text").where(~held_out)
-             .join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id").select("text", "label"))
-    weights, bias = fit(train)
+    weights, bias = fit_sample(draw_labelled(docs.where(~held_out), labels.select("doc_id", F.col("toxic").alias("label"))))
     scored = docs.select("doc_id", held_out.alias("held_out"), score(F.col("text"), weights, bias).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
