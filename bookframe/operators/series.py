@@ -93,13 +93,46 @@ def _sorted_by_tick(t: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 # --- z-scores -----------------------------------------------------------
 
+def _running_moments(blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and centred sum of squares of rows ``0 .. i`` of every block, for each
+    ``i``.  Values are only ever added, so an earlier large one leaves no error."""
+    mean, m2 = np.zeros_like(blocks), np.zeros_like(blocks)
+    m, s = np.zeros_like(blocks[:, 0]), np.zeros_like(blocks[:, 0])
+    for i in range(blocks.shape[1]):
+        delta = blocks[:, i] - m
+        m = m + delta / (i + 1)
+        s = s + delta * (blocks[:, i] - m)
+        mean[:, i], m2[:, i] = m, s
+    return mean, m2
+
+
 def _rolling_z(values: np.ndarray, frame: int) -> np.ndarray:
     """Z-score of each row against the last ``frame`` rows (itself included),
-    population deviation, 0 where the deviation is at most ``SD_FLOOR``."""
-    df = pd.DataFrame(values)
-    roll = df.rolling(frame, min_periods=1)
-    mean = roll.mean().to_numpy()
-    sd = np.sqrt(np.maximum(roll.var(ddof=0).to_numpy(), 0.0))
+    population deviation, 0 where the deviation is at most ``SD_FLOOR``.
+
+    Rows are cut into blocks of ``frame``.  A row's frame is the start of its own
+    block and the end of the one before, whose moments are merged: rows that have
+    left the frame were never part of them, so nothing is subtracted."""
+    n, width = values.shape
+    if not n:
+        return values
+    size = min(frame, n)
+    blocks = np.zeros((-(-n // size) * size, width))
+    blocks[:n] = values
+    blocks = blocks.reshape(-1, size, width)
+    mean, m2 = (m.reshape(-1, width)[:n] for m in _running_moments(blocks))
+    ends = [m[:, ::-1].reshape(-1, width) for m in _running_moments(blocks[:, ::-1])]
+    row = np.arange(n)
+    count = (row % size + 1.0)[:, None]
+    older = np.flatnonzero((row >= size) & (count[:, 0] < size))  # frames that reach into the block before
+    if len(older):
+        own = count[older]
+        before = size - own
+        gap = ends[0][older - size + 1] - mean[older]
+        m2[older] += ends[1][older - size + 1] + gap * gap * (before * own / size)
+        mean[older] += gap * (before / size)
+        count[older] = size
+    sd = np.sqrt(m2 / count)
     z = np.zeros_like(values)
     ok = sd > SD_FLOOR
     z[ok] = (values[ok] - mean[ok]) / sd[ok]
