@@ -321,6 +321,23 @@ def sample_targets(series: DataFrame, window: int = 100, horizon: int = 10) -> D
             .select("symbol", "tick", "timestamp", F.when(ok, raw).otherwise(F.lit(0.0)).cast("float").alias("target")))
 
 
+def feature_target_correlation(zrows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Pearson correlation of every feature with the target, per symbol.
+
+    ``zrows`` has the z-scores of each tick and ``targets`` the ticks to count, with
+    their ``target``.  Both are compared as the 32-bit values a model is given.
+    Means and products are kept around running means and merged across tasks, so
+    rows of a symbol need not meet.  Null when either side has a single value."""
+    value = F.when(q.is_finite(F.col("v")), F.col("v")).otherwise(F.lit(0.0)).cast("float").cast("double")
+    pairs = (targets.select("symbol", "tick", F.col("target").cast("double").alias("y")).join(zrows, ["symbol", "tick"])
+             .select("symbol", "y", F.posexplode("z").alias("feature", "v")).withColumn("x", value))
+    varies = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
+    return (pairs.groupBy("symbol", "feature").agg(
+        F.count("*").alias("n"), F.corr("x", "y").alias("r"), F.min("x").alias("x_low"), F.max("x").alias("x_high"),
+        F.min("y").alias("y_low"), F.max("y").alias("y_high"))
+        .select("symbol", "feature", "n", F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))).alias("correlation")))
+
+
 def sample_counts(series: DataFrame, window: int = 100, horizon: int = 10) -> DataFrame:
     """Kept rows and training samples per symbol: ``max(L - W - H + 1, 0)``."""
     check_window(window, horizon)

@@ -11,7 +11,7 @@ bounded tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookframe.operators import ordering as o
@@ -120,14 +120,21 @@ def position_cash(ledger: DataFrame, span: int | None = None) -> DataFrame:
     return df.select("order_id", "symbol", "fill_ts_us", "position", "cash")
 
 
+def _last_quote() -> Column:
+    return F.max_by(F.struct("ts_us", "quote_seq", "bid_price", "ask_price"), F.struct("ts_us", "quote_seq"))
+
+
+def _mark(quote: str) -> Column:
+    """The mid of a quote, else its positive side, else 0."""
+    b, a = F.col(f"{quote}.bid_price"), F.col(f"{quote}.ask_price")
+    return F.when((b > 0) & (a > 0), (b + a) / 2).when(b > 0, b).when(a > 0, a).otherwise(F.lit(0.0))
+
+
 def mark_price(quotes: DataFrame) -> DataFrame:
     """Mark per symbol from its last quote: the mid, else the positive side, else 0."""
-    last = quotes.groupBy("symbol").agg(F.max_by(F.struct("ts_us", "quote_seq", "bid_price", "ask_price"),
-                                            F.struct("ts_us", "quote_seq")).alias("l"))
-    b, a = F.col("l.bid_price"), F.col("l.ask_price")
-    mark = (F.when((b > 0) & (a > 0), (b + a) / 2).when(b > 0, b).when(a > 0, a).otherwise(F.lit(0.0)))
+    last = quotes.groupBy("symbol").agg(_last_quote().alias("l"))
     return last.select("symbol", F.col("l.ts_us").alias("last_ts_us"),
-                       F.col("l.quote_seq").alias("last_quote_seq"), mark.alias("mark"))
+                       F.col("l.quote_seq").alias("last_quote_seq"), _mark("l").alias("mark"))
 
 
 def mark_to_market_pnl(ledger: DataFrame, marks: DataFrame) -> DataFrame:
@@ -146,6 +153,33 @@ def mark_to_market_pnl(ledger: DataFrame, marks: DataFrame) -> DataFrame:
                           .otherwise(F.col("cash")))
 
 
+HOUR_US = 3_600_000_000
+
+
+def equity_curve(ledger: DataFrame, quotes: DataFrame, interval_us: int = HOUR_US) -> DataFrame:
+    """Position, cash, mark, equity and drawdown per symbol at the end of every
+    interval in which it has a quote or a fill.
+
+    Fills and quotes are first reduced to one row per symbol and interval, so the
+    running totals, the last mark and the highest equity so far only pass over
+    those.  Drawdown is measured from 0 or the highest equity, whichever is more."""
+    slot = lambda ts: F.floor(F.col(ts) / F.lit(interval_us)).alias("slot")
+    flow = F.col("side") * F.col("quantity")
+    fills = ledger.groupBy("symbol", slot("fill_ts_us")).agg(
+        F.sum(flow).alias("bought"), F.sum(-flow * F.col("price")).alias("received"))
+    marks = quotes.groupBy("symbol", slot("ts_us")).agg(_last_quote().alias("l")).select("symbol", "slot", _mark("l").alias("m"))
+    so_far = Window.partitionBy("symbol").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
+    total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0.0))
+    at_end = fills.join(marks, ["symbol", "slot"], "full").select(
+        "symbol", "slot", total("bought").alias("position"), total("received").alias("cash"),
+        F.coalesce(F.last("m", ignorenulls=True).over(so_far), F.lit(0.0)).alias("mark"))
+    equity = F.when(F.col("mark") > 0, F.col("cash") + F.col("position") * F.col("mark")).otherwise(F.col("cash"))
+    return (at_end.withColumn("equity", equity)
+            .withColumn("drawdown", F.greatest(F.lit(0.0), F.max("equity").over(so_far)) - F.col("equity"))
+            .withColumn("hour_start", F.timestamp_micros(F.col("slot") * interval_us))
+            .select("symbol", "hour_start", "position", "cash", "mark", "equity", "drawdown"))
+
+
 def fill_slippage(quotes: DataFrame, ledger: DataFrame, span: int | None = None) -> DataFrame:
     """Signed cost of each priced fill against the mid at order time and at fill time."""
     fills = ledger.where(F.col("has_quote"))

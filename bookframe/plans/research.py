@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookframe.operators import depth as dp
 from bookframe.operators import ordering as o
 from bookframe.operators import series as se
 from bookframe.operators import splits as sp
@@ -102,6 +103,23 @@ def target_stats(spark: SparkSession, root: str) -> DataFrame:
     return sp.target_stats(se.sample_targets(s, W, H), sp.holdout_split(sp.sample_index(s, W, H)))
 
 
+def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Which features move with the forward return, on each symbol's training period."""
+    s = materialize(_series(spark, root))
+    train = sp.holdout_split_by_symbol(sp.sample_index(s, W, H)).where(F.col("split") == "train").select("symbol", "tick")
+    targets = se.sample_targets(s, W, H).join(train, ["symbol", "tick"])
+    return se.feature_target_correlation(se.rolling_zscore(s, FRAME).select("symbol", "tick", "z"), targets)
+
+
+def consolidated_quotes(spark: SparkSession, root: str, max_age_us: int = dp.MAX_AGE_US) -> DataFrame:
+    return dp.consolidated_quotes(_snapshots(spark, root), max_age_us, _table_span(spark, root))
+
+
+def depth_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Orders filled through the stored books, to see what fills at the best price hide."""
+    return dp.depth_fills(_snapshots(spark, root), read_table(spark, root, "trade_orders"), _table_span(spark, root))
+
+
 def snapshot_quote_backtest(spark: SparkSession, root: str, latency_us: int = tr.DEFAULT_LATENCY_US) -> DataFrame:
     """Backtest ``trade_orders`` against quotes read off the stored snapshots."""
     snaps = _snapshots(spark, root)

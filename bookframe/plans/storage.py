@@ -47,10 +47,9 @@ def snapshot_sink(spark: SparkSession, root: str, out_dir: str | None = None) ->
 
 def stored_line_keys(spark: SparkSession, store: str) -> DataFrame:
     """``(exchange, symbol_key, day, timestamp, sequence)`` of every stored line."""
-    lines = sinks.read_snapshot_store(spark, store)
-    good, _ = sf.snapshot_scan(lines.select("file_name", "line_no", "line"), "fail")
-    keyed = good.join(lines.select("file_name", "line_no", "symbol_key", "day"), ["file_name", "line_no"])
-    return keyed.select("exchange", "symbol_key", "day", "timestamp", "sequence")
+    good, _ = sf.snapshot_scan(sf.read_snapshot_files(spark, store), "fail")
+    return good.select("exchange", sinks.partition_value("symbol_key").alias("symbol_key"),
+                       sinks.partition_value("day").alias("day"), "timestamp", "sequence")
 
 
 def snapshot_store_upsert(spark: SparkSession, root: str, out_dir: str | None = None, n_batches: int = 3) -> DataFrame:
@@ -115,8 +114,7 @@ def l2_capture_append(spark: SparkSession, root: str, exchange: str = "kraken",
     for row in messages.select("quote").distinct().orderBy("quote").collect():  # currencies: a short list
         _store_books(messages.where(F.col("quote") == row.quote).drop("quote"), span,
                      read_table(spark, root, "pair_aliases"), exchange, depth, store, f"quote-{row.quote}")
-    lines = sinks.read_snapshot_store(spark, store).select("file_name", "line_no", "line")
-    return sf.snapshot_scan(lines, "fail")[0].drop("file_name", "line_no")
+    return sf.load_snapshot_files(spark, store)
 
 
 def ingest_health_report(spark: SparkSession, root: str, as_of=None, out_dir: str | None = None) -> DataFrame:

@@ -46,6 +46,12 @@ def mark_to_market_pnl(spark: SparkSession, root: str, latency_us: int = tr.DEFA
     return tr.mark_to_market_pnl(tr.trade_ledger(q, od, latency_us, span), tr.mark_price(q))
 
 
+def backtest_equity_curve(spark: SparkSession, root: str, latency_us: int = tr.DEFAULT_LATENCY_US) -> DataFrame:
+    """Equity and drawdown of the backtest, hour by hour."""
+    q, od, span = _inputs(spark, root)
+    return tr.equity_curve(tr.trade_ledger(q, od, latency_us, span), q)
+
+
 def fill_slippage(spark: SparkSession, root: str, latency_us: int = tr.DEFAULT_LATENCY_US) -> DataFrame:
     q, od, span = _inputs(spark, root)
     return tr.fill_slippage(q, tr.trade_ledger(q, od, latency_us, span), span)
