@@ -124,7 +124,7 @@ def _last_quote() -> Column:
     return F.max_by(F.struct("ts_us", "quote_seq", "bid_price", "ask_price"), F.struct("ts_us", "quote_seq"))
 
 
-def _mark(quote: str) -> Column:
+def mark_of(quote: str) -> Column:
     """The mid of a quote, else its positive side, else 0."""
     b, a = F.col(f"{quote}.bid_price"), F.col(f"{quote}.ask_price")
     return F.when((b > 0) & (a > 0), (b + a) / 2).when(b > 0, b).when(a > 0, a).otherwise(F.lit(0.0))
@@ -134,7 +134,7 @@ def mark_price(quotes: DataFrame) -> DataFrame:
     """Mark per symbol from its last quote: the mid, else the positive side, else 0."""
     last = quotes.groupBy("symbol").agg(_last_quote().alias("l"))
     return last.select("symbol", F.col("l.ts_us").alias("last_ts_us"),
-                       F.col("l.quote_seq").alias("last_quote_seq"), _mark("l").alias("mark"))
+                       F.col("l.quote_seq").alias("last_quote_seq"), mark_of("l").alias("mark"))
 
 
 def mark_to_market_pnl(ledger: DataFrame, marks: DataFrame) -> DataFrame:
@@ -167,7 +167,7 @@ def equity_curve(ledger: DataFrame, quotes: DataFrame, interval_us: int = HOUR_U
     flow = F.col("side") * F.col("quantity")
     fills = ledger.groupBy("symbol", slot("fill_ts_us")).agg(
         F.sum(flow).alias("bought"), F.sum(-flow * F.col("price")).alias("received"))
-    marks = quotes.groupBy("symbol", slot("ts_us")).agg(_last_quote().alias("l")).select("symbol", "slot", _mark("l").alias("m"))
+    marks = quotes.groupBy("symbol", slot("ts_us")).agg(_last_quote().alias("l")).select("symbol", "slot", mark_of("l").alias("m"))
     so_far = Window.partitionBy("symbol").orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     total = lambda c: F.coalesce(F.sum(c).over(so_far), F.lit(0.0))
     at_end = fills.join(marks, ["symbol", "slot"], "full").select(

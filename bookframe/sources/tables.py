@@ -107,13 +107,3 @@ def read_table(spark: SparkSession, root: str, name: str, spread: bool = False)
     configure(spark)
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
     return spread_partitions(df) if (spread and name in CPU_HEAVY) else df
-
-
-def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None,
-                 path: str | None = None) -> DataFrame:
-    """Read a capture table as an unbounded stream of Parquet files."""
-    configure(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).format("parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path or table_path(root, name))
