@@ -62,6 +62,38 @@ def _side_levels(m: str, image_key: str, update_key: str) -> str:
     return f"CASE WHEN size({img}) > 0 THEN {img} ELSE coalesce({upd}, array()) END"
 
 
+def with_items(frames: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``_v``, the frame as a variant (null unless all of its text is JSON), and
+    ``_arr``, its items when it is an array."""
+    wrapped = f"""try_variant_get(try_parse_json(concat('[', {value}, ',"{AFTER_FRAME}"]')), '$', 'array<variant>')"""
+    return (frames
+            .withColumn("_w", F.expr(wrapped))
+            .withColumn("_v", F.expr(f"CASE WHEN size(_w) = 2 AND try_variant_get(_w[1], '$', 'string') = '{AFTER_FRAME}' "
+                                     "THEN _w[0] END"))
+            .withColumn("_arr", F.expr("try_variant_get(_v, '$', 'array<variant>')")))
+
+
+def decode_trades(frames: DataFrame, value: str = "value") -> DataFrame:
+    """One row per item in the list of every trade message, with ``pair``, ``trade_pos``
+    and ``trade``: price, volume, time and side, or null where the item is not a trade.
+
+    A trade message is ``[id, [trade, ...], "trade", pair]``, and a trade
+    ``[price, volume, epoch_seconds, "b" or "s", ...]`` with decimal text or numbers."""
+    text = lambda v: f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN try_variant_get({v}, '$', 'string') END"
+    number = lambda i: _num(f"try_variant_get(get(_trade, {i}), '$', 'string')")
+    messages = (with_items(frames, value)
+                .where(F.expr(f"size(_arr) = 4 AND {text('get(_arr, 2)')} = 'trade'"))
+                .withColumn("pair", F.expr(text("get(_arr, 3)"))).where(F.col("pair").isNotNull()))
+    items = messages.select(*frames.columns, "pair", F.posexplode(
+        F.expr("try_variant_get(get(_arr, 1), '$', 'array<variant>')")).alias("trade_pos", "_item"))
+    trade = F.expr(f"""CASE WHEN size(_trade) >= 4 THEN struct(
+        cast({number(0)} AS double) AS price, cast({number(1)} AS double) AS volume,
+        timestamp_micros(try_cast(try_cast({number(2)} AS decimal(38, 9)) * 1000000 AS bigint)) AS trade_ts,
+        decode({text('get(_trade, 3)')}, 'b', 'buy', 's', 'sell') AS side) END""")
+    return (items.withColumn("_trade", F.expr("try_variant_get(_item, '$', 'array<variant>')"))
+            .withColumn("trade", trade).drop("_item", "_trade"))
+
+
 def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     """Add a struct column ``msg`` describing each frame.
 
@@ -73,8 +105,6 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
     level.  Intermediate arrays are separate projections; Spark keeps each as
     its own column instead of inlining it where it is used several times.
     """
-    wrapped = f"""try_variant_get(try_parse_json(concat('[', {value}, ',"{AFTER_FRAME}"]')), '$', 'array<variant>')"""
-    arr = "try_variant_get(_v, '$', 'array<variant>')"
     n = "size(_arr)"
     second_last = f"get(_arr, {n} - 2)"
     last = f"get(_arr, {n} - 1)"
@@ -114,11 +144,7 @@ def decode_frames(frames: DataFrame, value: str = "value") -> DataFrame:
              'n_payloads', size(_payloads), 'rejected', _first_bad > 0,
              'payload_resets', {resets}, 'levels', {typed}) END"""
     cols = frames.columns
-    return (frames
-            .withColumn("_w", F.expr(wrapped))
-            .withColumn("_v", F.expr(f"CASE WHEN size(_w) = 2 AND try_variant_get(_w[1], '$', 'string') = '{AFTER_FRAME}' "
-                                     "THEN _w[0] END"))
-            .withColumn("_arr", F.expr(arr))
+    return (with_items(frames, value)
             .withColumn("_payloads", F.expr(payloads))
             .withColumn("_entries", F.expr(entries))
             .withColumn("_first_bad", F.expr(first_bad))

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookframe.functions.frames import FRAME_STATUS_BOOK, decode_frames
+from bookframe.functions.frames import FRAME_STATUS_BOOK, decode_frames, decode_trades
+from bookframe.functions.quotes import INF
 
 
 def decode(frames: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -124,3 +125,16 @@ def subscription_filter(messages: DataFrame, watchlists: DataFrame, routes: Data
     """
     wanted = requested_pairs(watchlists, routes)
     return messages.select("msg_offset", "pair").join(wanted, "pair").select("list_name", "msg_offset", "pair")
+
+
+def trade_tape(frames: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Typed trades from the feed's trade messages, each with its place in its message.
+
+    Trades without a finite positive price and volume, a time and a side are left out.
+    Redelivered frames count once; equal trades in different frames all stay."""
+    found = decode_trades(frames.select("msg_offset", "received_at", "value"))
+    whole = F.expr(f"""trade.price > 0 AND trade.price < {INF} AND trade.volume > 0 AND trade.volume < {INF}
+        AND trade.trade_ts IS NOT NULL AND trade.side IS NOT NULL""")
+    trades = found.where(whole).select("msg_offset", "trade_pos", "pair", "received_at", "trade.*")
+    return with_symbol(trades.dropDuplicates(["msg_offset", "trade_pos"]), aliases).select(
+        "msg_offset", "trade_pos", "pair", "symbol", "received_at", "trade_ts", "side", "price", "volume")

@@ -155,3 +155,8 @@ def subscribed_snapshots(spark: SparkSession, root: str, list_name: str = "defau
     numbered = book.number_messages(m, offset_span(spark, root))
     return book.book_snapshots(numbered, book.level_intervals(numbered), read_table(spark, root, "pair_aliases"),
                                depth=depth, exchange=exchange)
+
+
+def trade_tape(spark: SparkSession, root: str) -> DataFrame:
+    """The trades of the capture: what was dealt, which the order book does not show."""
+    return feed.trade_tape(read_table(spark, root, "book_frames"), read_table(spark, root, "pair_aliases"))

@@ -13,6 +13,7 @@ from bookframe.operators import ordering as o
 from bookframe.operators import series as se
 from bookframe.operators import splits as sp
 from bookframe.operators import trades as tr
+from bookframe.operators.training import PENALTIES
 from bookframe.session import materialize, run_dir
 from bookframe.sources.tables import read_table
 
@@ -151,10 +152,15 @@ def write_run_record(spark: SparkSession, path: str, record: dict) -> None:
 
 
 def score_windows(spark: SparkSession, root: str, weights_path: str | None = None) -> DataFrame:
-    """Score every training window with the window model (weights from
-    ``weights_path``, else seeded stand-in weights)."""
+    """Score every training window with the window model: the weights from
+    ``weights_path``, else those of ``train_window_model`` on the same snapshots."""
     from bookframe.operators import scoring
-    w = scoring.load_weights(weights_path) if weights_path else None
+    if weights_path:
+        w = scoring.load_weights(weights_path)
+    else:
+        out_dir = run_dir(spark, "score_windows")
+        train_window_model(spark, root, out_dir=out_dir)
+        w = read_weights(spark, os.path.join(out_dir, "weights"))
     return scoring.score_windows(training_samples(spark, root), w).select(
         "symbol", "tick", "timestamp", "target", "prediction")
 
@@ -172,7 +178,7 @@ def read_weights(spark: SparkSession, path: str) -> dict:
             for r in spark.read.parquet(path).collect()}
 
 
-def train_window_model(spark: SparkSession, root: str, penalties=(0.0, 1e-4, 1e-3, 1e-2, 1e-1, 1.0),
+def train_window_model(spark: SparkSession, root: str, penalties=PENALTIES,
                        weights_path: str | None = None, out_dir: str | None = None) -> DataFrame:
     """Fit the window model's output layer on the training split for each
     ridge penalty, keep the one with the lowest validation loss, and store
@@ -183,24 +189,70 @@ def train_window_model(spark: SparkSession, root: str, penalties=(0.0, 1e-4, 1e-
     s = materialize(_series(spark, root))
     samples = se.samples(se.rolling_zscore(s, FRAME), s, W, H)
     split = sp.holdout_split(sp.sample_index(s, W, H)).select("symbol", "tick", "split")
-    encoded = training.encode_windows(samples, base)
-    stats = {r.split: training.unpack(r.stats) for r in
-             training.window_stats(encoded.join(split, ["symbol", "tick"]), ["split"]).collect()}
-    tr_x, tr_y, tr_yy, tr_n = stats["train"]
-    va = stats.get("val")
-    rows = []
-    for lam in penalties:
-        coef = training.solve(tr_x, tr_y, lam)
-        val = training.mse(coef, *va) if va else float("nan")
-        rows.append((float(lam), training.mse(coef, tr_x, tr_y, tr_yy, tr_n), val, tr_n, va[3] if va else 0))
-    best = min(range(len(rows)), key=lambda i: (rows[i][2] if rows[i][2] == rows[i][2] else float("inf"), i))
-    _weights_table(spark, training.with_head(base, training.solve(tr_x, tr_y, rows[best][0])),
-                   os.path.join(out_dir, "weights"))
+    fitted, rows, best = training.fit_output_layer(samples, split, base, penalties)
+    _weights_table(spark, fitted, os.path.join(out_dir, "weights"))
     return spark.createDataFrame(
         [(*r, i == best) for i, r in enumerate(rows)],
         "penalty double, train_mse double, val_mse double, n_train long, n_val long, chosen boolean")
 
 
+def model_size_sweep(spark: SparkSession, root: str, sizes=(8, 16, 32, 64)) -> DataFrame:
+    """Train the window model at several widths on the same samples, to choose one by
+    its validation loss.  ``val_mse_zero`` is the loss of always predicting 0."""
+    from bookframe.operators import scoring, training
+    s = materialize(_series(spark, root))
+    samples = materialize(se.samples(se.rolling_zscore(s, FRAME), s, W, H))
+    split = materialize(sp.holdout_split(sp.sample_index(s, W, H)).select("symbol", "tick", "split"))
+    square = F.pow(F.col("target").cast("double"), 2)
+    zero = samples.join(split.where("split = 'val'"), ["symbol", "tick"]).agg(F.avg(square)).first()[0]
+    rows = []
+    for hidden in sizes:
+        weights = scoring.init_weights(hidden=hidden)
+        _, tried, best = training.fit_output_layer(samples, split, weights)
+        if tried:
+            rows.append((hidden, sum(w.size for w in weights.values()), *tried[best], zero))
+    chosen = min(rows, key=lambda r: r[4], default=None)
+    return spark.createDataFrame(
+        [(*r, r is chosen) for r in rows], "hidden int, n_weights long, penalty double, train_mse double, "
+        "val_mse double, n_train long, n_val long, val_mse_zero double, chosen boolean")
+
+
+def prediction_backtest(spark: SparkSession, root: str, min_return: float = 1e-4, quantity: float = 1.0) -> DataFrame:
+    """Trade on the window model's predictions and report what that earns per symbol.
+
+    The model learns from each symbol's earliest samples, and only its latest ones are
+    traded.  Where the predicted return exceeds ``min_return`` either way, an order
+    follows it at the snapshot's time, and one the other way closes the position when
+    the predicted horizon ends.  Orders are filled at the quotes of the snapshots."""
+    from bookframe.operators import scoring, training
+    s = materialize(_series(spark, root))
+    samples = materialize(se.samples(se.rolling_zscore(s, FRAME), s, W, H))
+    split = materialize(sp.holdout_split_by_symbol(sp.sample_index(s, W, H)))
+    weights, _, _ = training.fit_output_layer(samples, split, scoring.init_weights())
+    unseen = samples.join(split.where("split = 'test'").select("symbol", "tick"), ["symbol", "tick"])
+    signals = materialize(scoring.score_windows(unseen, weights).where(F.abs("prediction") > min_return)
+                          .select("symbol", "tick", F.signum("prediction").cast("int").alias("side"), "prediction", "target"))
+    orders = prediction_orders(signals, s, H, quantity)
+    quotes = materialize(tr.snapshot_quotes(se.tick_index(_snapshots(spark, root), _table_span(spark, root))))
+    ledger = tr.trade_ledger(quotes, orders, span=o.bucket_span(quotes, "ts_us"))
+    right = F.avg((F.signum("prediction") == F.signum("target")).cast("double"))
+    made = signals.groupBy("symbol").agg(F.count("*").alias("n_signals"), right.alias("share_right"))
+    return (tr.mark_to_market_pnl(ledger, tr.mark_price(quotes)).join(made, "symbol", "left")
+            .select("symbol", F.coalesce("n_signals", F.lit(0)).alias("n_signals"), "share_right", "n_fills", "position",
+                    "cash", "mark", "pnl"))
+
+
+def prediction_orders(signals: DataFrame, series: DataFrame, horizon: int, quantity: float) -> DataFrame:
+    """An order at each signal's tick and one the other way ``horizon`` ticks later."""
+    times = series.select("symbol", "tick", F.unix_micros("timestamp").alias("ts_us"))
+    legs = F.array(F.struct(F.lit(0).alias("leg"), F.col("tick").alias("at"), F.col("side").alias("way")),
+                   F.struct(F.lit(1).alias("leg"), (F.col("tick") + horizon).alias("at"), (-F.col("side")).alias("way")))
+    return (signals.select("symbol", "tick", F.explode(legs).alias("l"))
+            .select("symbol", (F.col("tick") * 2 + F.col("l.leg")).alias("order_id"), F.col("l.at").alias("tick"),
+                    F.col("l.way").alias("side"), F.lit(quantity).alias("quantity"))
+            .join(times, ["symbol", "tick"]).drop("tick"))
+
+
 def walk_forward_training(spark: SparkSession, root: str, folds: int = 5, penalty: float = 1e-3,
                           weights_path: str | None = None) -> DataFrame:
     """Refit the output layer on each walk-forward fold's training samples

@@ -157,11 +157,13 @@ def research_dataset_build(spark: SparkSession, root: str, window: int = 100, ho
 def window_scoring_job(spark: SparkSession, root: str, weights_path: str | None = None,
                        out_dir: str | None = None) -> DataFrame:
     """Stored snapshot files to windows, scored by the window model, written
-    as predictions beside targets partitioned by split."""
-    from bookframe.operators import scoring
+    as predictions beside targets partitioned by split.  Without ``weights_path`` the
+    model is trained on the samples of the training split first."""
+    from bookframe.operators import scoring, training
     out_dir = out_dir or run_dir(spark, "window_scoring")
     samples = research_dataset_build(spark, root, out_dir=os.path.join(out_dir, "dataset"))
-    w = scoring.load_weights(weights_path) if weights_path else None
+    w = (scoring.load_weights(weights_path) if weights_path
+         else training.fit_output_layer(samples, samples, scoring.init_weights())[0])
     scored = scoring.score_windows(samples, w).select("symbol", "tick", "timestamp", "split", "batch", "target",
                                                       "prediction")
     path = os.path.join(out_dir, "predictions")

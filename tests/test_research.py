@@ -1,4 +1,6 @@
+import datetime as dt
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -6,6 +8,8 @@ import pytest
 from bookframe.operators import series as se
 from bookframe.operators import snapshots as snap
 from bookframe.operators import splits as sp
+from bookframe.plans import research
+from conftest import sf_dir
 from helpers import ramp_rows, snapshots_df
 
 
@@ -182,3 +186,37 @@ def test_windows_and_samples_do_not_depend_on_chunks(spark, chunk):
         assert cut.keys() == whole.keys()
         for key, (window, target) in cut.items():
             assert np.allclose(window, whole[key][0], atol=1e-6) and target == pytest.approx(whole[key][1])
+
+
+def test_ticks_number_a_series_in_order(spark):
+    root = sf_dir("odd")
+    number = lambda x: (math.inf if math.isnan(x) else x, math.isnan(x))
+    side = lambda levels: [(number(lv[0]), number(lv[1])) for lv in levels]
+    expected = Counter()
+    series = {}
+    for r in spark.read.parquet(f"{root}/l2_snapshots.parquet").collect():
+        series.setdefault(r.symbol, []).append((r.timestamp, r.sequence, r.exchange, side(r.bids), side(r.asks)))
+    for symbol, rows in series.items():
+        expected.update((symbol, tick, *r[:3], len(rows)) for tick, r in enumerate(sorted(rows)))
+    assert Counter(map(tuple, research.tick_index(spark, root).collect())) == expected
+
+
+def test_predictions_become_orders_that_open_and_close(spark):
+    series = spark.createDataFrame([("A", t, dt.datetime(2026, 5, 1, 0, 0, t)) for t in range(9)],
+                                   "symbol string, tick long, timestamp timestamp")
+    signals = spark.createDataFrame([("A", 2, 1), ("A", 5, -1)], "symbol string, tick long, side int")
+    orders = research.prediction_orders(signals, series, horizon=3, quantity=2.0).orderBy("order_id").collect()
+    start = orders[0].ts_us - 2_000_000
+    assert [((r.ts_us - start) // 1_000_000, r.side, r.quantity) for r in orders] == [
+        (2, 1, 2.0), (5, -1, 2.0), (5, -1, 2.0), (8, 1, 2.0)]
+    assert len({r.order_id for r in orders}) == 4
+
+
+def test_predictions_are_traded_flat_and_widths_compared(spark):
+    root = sf_dir("sf0.01")
+    rows = research.prediction_backtest(spark, root).collect()
+    assert sum(r.n_signals for r in rows) > 0
+    assert all(r.n_fills == 2 * r.n_signals and abs(r.position) < 1e-9 for r in rows)
+    sweep = research.model_size_sweep(spark, root, sizes=(4, 8)).collect()
+    assert [r.hidden for r in sweep] == [4, 8] and sum(r.chosen for r in sweep) == 1
+    assert min(r.val_mse for r in sweep) == next(r.val_mse for r in sweep if r.chosen)
