@@ -78,8 +78,9 @@ def _samples_index(spark: SparkSession, root: str, window: int = W, horizon: int
 
 
 def holdout_split(spark: SparkSession, root: str, val_fraction: float = 0.2, test_fraction: float = 0.1) -> DataFrame:
-    return sp.holdout_split(_samples_index(spark, root), val_fraction, test_fraction) \
-        .select("symbol", "tick", "position", "split")
+    index = materialize(_samples_index(spark, root))
+    sp.check_training_samples(index, val_fraction, test_fraction)
+    return sp.holdout_split(index, val_fraction, test_fraction).select("symbol", "tick", "position", "split")
 
 
 def holdout_split_by_symbol(spark: SparkSession, root: str, val_fraction: float = 0.2,

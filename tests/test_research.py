@@ -220,3 +220,9 @@ def test_predictions_are_traded_flat_and_widths_compared(spark):
     sweep = research.model_size_sweep(spark, root, sizes=(4, 8)).collect()
     assert [r.hidden for r in sweep] == [4, 8] and sum(r.chosen for r in sweep) == 1
     assert min(r.val_mse for r in sweep) == next(r.val_mse for r in sweep if r.chosen)
+
+
+def test_a_split_without_training_samples_raises(spark, out_dir):
+    snapshots_df(spark, ramp_rows(50)).write.parquet(f"{out_dir}/l2_snapshots.parquet")
+    with pytest.raises(ValueError, match="no training samples"):
+        research.holdout_split(spark, out_dir)
