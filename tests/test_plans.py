@@ -32,15 +32,15 @@ def _plan(df) -> str:
 
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_plan_has_no_pair_products_or_row_udfs(spark, name):
-    plan = _plan(JOBS[name](spark, sf_dir("sf0.001")))
+    plan = _plan(JOBS[name](spark, sf_dir("sf0.01")))
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan, f"{name}: {bad}"
 
 
 def test_quote_scan_is_pruned(spark):
-    plan = _plan(quotes.spread_mid(spark, sf_dir("sf0.001")))
+    plan = _plan(quotes.spread_mid(spark, sf_dir("sf0.01")))
     schema_lines = [line for line in plan.splitlines() if "ReadSchema" in line]
     assert schema_lines and all("sequence" in line and "bids" in line for line in schema_lines)
-    top = _plan(trades.mark_price(spark, sf_dir("sf0.001")))
+    top = _plan(trades.mark_price(spark, sf_dir("sf0.01")))
     read = [line for line in top.splitlines() if "ReadSchema" in line]
     assert read and not any("bid_volume" in line for line in read)
