@@ -17,12 +17,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookframe.functions import quotes as q
+from bookframe.functions.statistics import correlation
 from bookframe.operators import ordering as o
-from bookframe.operators.snapshots import with_level_features
+from bookframe.operators.snapshots import with_level_features, with_reference_price
+from bookframe.session import materialize
 
 DEFAULT_CHUNK = 4096
 SD_FLOOR = 1e-8
@@ -321,6 +323,54 @@ def sample_targets(series: DataFrame, window: int = 100, horizon: int = 10) -> D
             .select("symbol", "tick", "timestamp", F.when(ok, raw).otherwise(F.lit(0.0)).cast("float").alias("target")))
 
 
+def model_inputs(z: str = "z") -> Column:
+    """A row of z-scores as the 32-bit values a model is given, 0 where not finite."""
+    return F.transform(z, lambda v: F.when(q.is_finite(v), v).otherwise(F.lit(0.0)).cast("float").cast("double"))
+
+
+BAR_US = 300_000_000
+
+
+def bar_returns(snapshots: DataFrame, bar_us: int = BAR_US, depth: int = 10) -> DataFrame:
+    """``symbol``, ``bar`` and ``ret``: the change of the reference price from the end
+    of one bar to the next, null in a symbol's first bar.
+
+    A bar without snapshots keeps the price before it, up to the last bar in which any
+    symbol has one.  Snapshots are reduced to one price per symbol and bar first."""
+    kept = with_reference_price(snapshots, depth, "drop")
+    closes = materialize(kept.groupBy("symbol", F.floor(F.unix_micros("timestamp") / F.lit(bar_us)).alias("bar"))
+                         .agg(F.max_by("ref_price", F.struct(*ORDER_COLS)).alias("price")))
+    last = closes.agg(F.max("bar")).first()[0]
+    series = Window.partitionBy("symbol").orderBy("bar")
+    until = F.coalesce(F.lead("bar").over(series) - 1, F.lit(last).cast("long"))
+    change = F.col("price") / F.lag("price").over(series) - 1
+    return (closes.select("symbol", "bar", until.alias("until"), change.alias("change"))
+            .select("symbol", "change", F.posexplode(F.sequence("bar", "until")).alias("place", "bar"))
+            .select("symbol", "bar", F.when(F.col("place") == 0, F.col("change")).otherwise(F.lit(0.0)).alias("ret")))
+
+
+def lead_lag_correlation(returns: DataFrame, max_lag: int = 3) -> DataFrame:
+    """Correlation of every symbol's returns with every other's ``lag`` bars later.
+
+    Symbols meet per bar, which holds one row of each, and the products are added up
+    before they are shuffled, so work grows with the bars times the square of the
+    number of symbols, not with the snapshots.  Pairs that share fewer than two bars,
+    or where one side never changes, have no correlation."""
+    if max_lag < 0:
+        raise ValueError(f"max_lag must not be negative, got {max_lag}")
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    known = returns.where(F.col("ret").isNotNull())
+    first = known.select(F.col("symbol").alias("leader"), "bar", F.col("ret").alias("x"), lags).withColumn("bar", F.col("bar") + F.col("lag"))
+    later = known.select(F.col("symbol").alias("follower"), "bar", F.col("ret").alias("y"))
+    found = (first.join(later, "bar").where(F.col("leader") != F.col("follower")).groupBy("leader", "follower", "lag")
+             .agg(F.count("*").alias("n"), correlation("x", "y").alias("correlation")))
+    symbols = returns.agg(F.collect_set("symbol").alias("symbols"))
+    every = (symbols.select("symbols", F.explode("symbols").alias("leader")).select("leader", F.explode("symbols").alias("follower"))
+             .where(F.col("leader") != F.col("follower")).select("leader", "follower", lags))
+    return (every.join(found, ["leader", "follower", "lag"], "left")
+            .select("leader", "follower", "lag", F.coalesce("n", F.lit(0)).alias("n"), "correlation"))
+
+
 def feature_target_correlation(zrows: DataFrame, targets: DataFrame) -> DataFrame:
     """Pearson correlation of every feature with the target, per symbol.
 
@@ -331,11 +381,7 @@ def feature_target_correlation(zrows: DataFrame, targets: DataFrame) -> DataFram
     value = F.when(q.is_finite(F.col("v")), F.col("v")).otherwise(F.lit(0.0)).cast("float").cast("double")
     pairs = (targets.select("symbol", "tick", F.col("target").cast("double").alias("y")).join(zrows, ["symbol", "tick"])
              .select("symbol", "y", F.posexplode("z").alias("feature", "v")).withColumn("x", value))
-    varies = (F.col("x_low") < F.col("x_high")) & (F.col("y_low") < F.col("y_high"))
-    return (pairs.groupBy("symbol", "feature").agg(
-        F.count("*").alias("n"), F.corr("x", "y").alias("r"), F.min("x").alias("x_low"), F.max("x").alias("x_high"),
-        F.min("y").alias("y_low"), F.max("y").alias("y_high"))
-        .select("symbol", "feature", "n", F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), "r"))).alias("correlation")))
+    return pairs.groupBy("symbol", "feature").agg(F.count("*").alias("n"), correlation("x", "y").alias("correlation"))
 
 
 def sample_counts(series: DataFrame, window: int = 100, horizon: int = 10) -> DataFrame:

@@ -113,6 +113,22 @@ def feature_target_correlation(spark: SparkSession, root: str) -> DataFrame:
     return se.feature_target_correlation(se.rolling_zscore(s, FRAME).select("symbol", "tick", "z"), targets)
 
 
+def linear_baseline(spark: SparkSession, root: str, penalty: float = 1.0, folds: int = 5) -> DataFrame:
+    """How well a linear model of each sample's newest features predicts its target on
+    purged folds: the yardstick for the window model."""
+    from bookframe.operators import training
+    s = materialize(_series(spark, root))
+    samples = (se.rolling_zscore(s, FRAME).select("symbol", "tick", se.model_inputs().alias("x"))
+               .join(se.sample_targets(s, W, H), ["symbol", "tick"]))
+    roles = sp.purged_kfold_split(sp.sample_index(s, W, H), folds, W, H)
+    return training.linear_baseline(materialize(samples), roles, penalty)
+
+
+def lead_lag_correlation(spark: SparkSession, root: str, bar_us: int = se.BAR_US, max_lag: int = 3) -> DataFrame:
+    """Which symbols' moves come first: returns against those of others some bars later."""
+    return se.lead_lag_correlation(se.bar_returns(_snapshots(spark, root), bar_us, DEPTH), max_lag)
+
+
 def consolidated_quotes(spark: SparkSession, root: str, max_age_us: int = dp.MAX_AGE_US) -> DataFrame:
     return dp.consolidated_quotes(_snapshots(spark, root), max_age_us, _table_span(spark, root))
 
