@@ -160,3 +160,14 @@ def subscribed_snapshots(spark: SparkSession, root: str, list_name: str = "defau
 def trade_tape(spark: SparkSession, root: str) -> DataFrame:
     """The trades of the capture: what was dealt, which the order book does not show."""
     return feed.trade_tape(read_table(spark, root, "book_frames"), read_table(spark, root, "pair_aliases"))
+
+
+def resting_order_fills(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest orders that wait at the best price instead of crossing the spread,
+    against the books and trades of the capture."""
+    from bookframe.operators.resting import resting_order_fills as op
+    numbered = materialize(numbered_messages(spark, root))
+    books = book.book_snapshots(numbered, book.level_intervals(numbered), read_table(spark, root, "pair_aliases"), depth=1)
+    timed = books.select("pair", "msg_offset", "bids", "asks").join(numbered.select("msg_offset", "received_at"), "msg_offset")
+    return op(read_table(spark, root, "trade_orders"), read_table(spark, root, "symbol_routes"), materialize(timed),
+              materialize(trade_tape(spark, root)))
