@@ -17,6 +17,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,7 +70,7 @@ def _matrix(col) -> np.ndarray:
     return arr.flatten().to_numpy(zero_copy_only=False).reshape(len(arr), width)
 
 
-def _rows_list(mat: np.ndarray, dtype=np.float64) -> pa.ListArray:
+def rows_list(mat: np.ndarray, dtype=np.float64) -> pa.ListArray:
     """Rows of a 2-D array as an Arrow list column."""
     n, width = mat.shape
     offsets = pa.array(np.arange(0, n * width + 1, max(width, 1), dtype=np.int32)[: n + 1])
@@ -169,7 +170,7 @@ def rolling_zscore(series: DataFrame, frame: int = 256, chunk: int = DEFAULT_CHU
         own = pa.array(np.nonzero(ticks // chunk == c)[0])
         return pa.table({"symbol": t.column("symbol").take(own), "tick": t.column("tick").take(own),
                          "timestamp": t.column("timestamp").take(own), "ref_price": t.column("ref_price").take(own),
-                         "z": _rows_list(z[own.to_numpy()])})
+                         "z": rows_list(z[own.to_numpy()])})
 
     rows = _chunk_copies(series.select("symbol", "tick", "timestamp", "ref_price", "features", "n_rows"),
                          chunk, halo, 0).drop("n_rows")
@@ -247,14 +248,17 @@ def expanding_zscore(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame
 
 # --- windows and targets -------------------------------------------------
 
-def _window_kernel(window: int, horizon: int | None, chunk: int, as_float: bool):
+def _window_kernel(window: int, horizon: int | None, chunk: int, as_float: bool, labels: list[str] | None = None):
     def kernel(t: pa.Table) -> pa.Table:
         t, ticks = _sorted_by_tick(t)
         c = t.column("chunk")[0].as_py()
         z = _matrix(t.column("z"))
         n_rows = t.column("n_rows")[0].as_py()
         last_anchor = n_rows - 1 - (horizon or 0)
-        anchors = np.nonzero((ticks // chunk == c) & (ticks >= window - 1) & (ticks <= last_anchor))[0]
+        wanted = (ticks // chunk == c) & (ticks >= window - 1) & (ticks <= last_anchor)
+        if labels is not None:
+            wanted &= t.column("labels").is_valid().to_numpy()
+        anchors = np.nonzero(wanted)[0]
         if as_float:
             z = np.where(np.isfinite(z), z, 0.0)
         dtype = np.float32 if as_float else np.float64
@@ -274,32 +278,59 @@ def _window_kernel(window: int, horizon: int | None, chunk: int, as_float: bool)
             cols["target"] = pa.array(tgt.astype(np.float32))
         else:
             cols["target"] = pa.nulls(len(anchors), pa.float32())
+        if labels:
+            given = t.column("labels").take(pa.array(anchors)).combine_chunks()
+            cols |= {name: pc.struct_field(given, name) for name in labels}
         return pa.table(cols)
     return kernel
 
 
+WINDOW_CHUNK = 1024
+
+
+def _window_rows(zrows: DataFrame, series: DataFrame, window: int, horizon: int, chunk: int, n: int | None) -> DataFrame:
+    """Z rows dealt to the chunks that need them, with the length of their series.
+
+    Windows take ``window`` times the room of their rows, so tasks sized by their input
+    would each make gigabytes.  With ``n`` rows known, a task gets about one chunk.  A
+    file written from it also holds few enough different values for Parquet to keep
+    them in a dictionary, which makes it several times smaller."""
+    lengths = series.groupBy("symbol").agg(F.max("n_rows").alias("n_rows"))
+    rows = _chunk_copies(zrows.join(F.broadcast(lengths), "symbol"), chunk, window - 1, horizon)
+    return rows.repartition(-(-n // chunk), "symbol", "chunk") if n else rows
+
+
 def sliding_windows(zrows: DataFrame, series: DataFrame, window: int = 100,
-                    chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Every run of ``window`` consecutive z rows of a symbol, oldest first."""
+                    chunk: int = WINDOW_CHUNK, n: int | None = None) -> DataFrame:
+    """Every run of ``window`` consecutive z rows of a symbol, oldest first.  ``n`` is
+    the number of rows, if known (see ``_window_rows``)."""
     check_window(window)
-    rows = zrows.join(series.select("symbol", "tick", "n_rows"), ["symbol", "tick"])
-    rows = _chunk_copies(rows, chunk, window - 1, 0)
-    out = rows.groupBy("symbol", "chunk").applyInArrow(
+    out = _window_rows(zrows, series, window, 0, chunk, n).groupBy("symbol", "chunk").applyInArrow(
         _window_kernel(window, None, chunk, False),
         "symbol string, tick long, timestamp timestamp, window array<array<double>>, target float")
     return out.drop("target")
 
 
 def samples(zrows: DataFrame, series: DataFrame, window: int = 100, horizon: int = 10,
-            chunk: int = DEFAULT_CHUNK) -> DataFrame:
+            chunk: int = WINDOW_CHUNK, n: int | None = None, labels: DataFrame | None = None) -> DataFrame:
     """Float32 windows of finite z rows with forward-return targets, one per
-    anchor tick ``t`` in ``[window - 1, L - horizon - 1]``."""
+    anchor tick ``t`` in ``[window - 1, L - horizon - 1]``.  ``n`` is the number of
+    rows, if known (see ``_window_rows``).
+
+    ``labels`` has at most one row per ``symbol`` and ``tick``: only labelled anchors get a
+    sample, with the other columns of their label.  Labels meet the short rows, so
+    windows need not be joined or shuffled."""
     check_window(window, horizon)
-    rows = zrows.join(series.select("symbol", "tick", "n_rows"), ["symbol", "tick"])
-    rows = _chunk_copies(rows, chunk, window - 1, horizon)
-    return rows.groupBy("symbol", "chunk").applyInArrow(
-        _window_kernel(window, horizon, chunk, True),
-        "symbol string, tick long, timestamp timestamp, window array<array<float>>, target float")
+    schema = "symbol string, tick long, timestamp timestamp, window array<array<float>>, target float"
+    names = None
+    if labels is not None:
+        fields = [f for f in labels.schema.fields if f.name not in ("symbol", "tick")]
+        names = [f.name for f in fields]
+        schema += "".join(f", {f.name} {f.dataType.simpleString()}" for f in fields)
+        marked = labels.select("symbol", "tick", F.struct(F.lit(True).alias("_"), *names).alias("labels"))
+        zrows = zrows.join(marked, ["symbol", "tick"], "left")
+    return _window_rows(zrows, series, window, horizon, chunk, n).groupBy("symbol", "chunk").applyInArrow(
+        _window_kernel(window, horizon, chunk, True, names), schema)
 
 
 def training_samples(snapshots: DataFrame, window: int = 100, horizon: int = 10, depth: int = 10,

@@ -58,7 +58,7 @@ def forward_return(spark: SparkSession, root: str, horizon: int = H) -> DataFram
 def sliding_windows(spark: SparkSession, root: str, window: int = W, frame: int = FRAME,
                     depth: int = DEPTH) -> DataFrame:
     s = materialize(_series(spark, root, depth))
-    return se.sliding_windows(se.rolling_zscore(s, frame), s, window)
+    return se.sliding_windows(se.rolling_zscore(s, frame), s, window, n=s.count())
 
 
 def sample_counts(spark: SparkSession, root: str, window: int = W, horizon: int = H,

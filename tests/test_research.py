@@ -188,6 +188,22 @@ def test_windows_and_samples_do_not_depend_on_chunks(spark, chunk):
             assert np.allclose(window, whole[key][0], atol=1e-6) and target == pytest.approx(whole[key][1])
 
 
+def test_tasks_are_sized_by_the_windows_they_make(spark):
+    feats = se.feature_series(snapshots_df(spark, ramp_rows(75)), 2, None)
+    z = se.rolling_zscore(feats, 16)
+    for rows in (se.sliding_windows(z, feats, 5, 5, n=75), se.samples(z, feats, 5, 3, 5, n=75)):
+        assert rows.rdd.getNumPartitions() == 15 and rows.count() in (71, 68)
+
+
+def test_only_labelled_samples_are_made(spark):
+    feats = se.feature_series(snapshots_df(spark, ramp_rows(75)), 2, None)
+    z = se.rolling_zscore(feats, 16)
+    labels = spark.createDataFrame([("BTC", t, t * 2) for t in (2, 4, 30, 71, 72)], "symbol string, tick long, batch int")
+    every = {r.tick: (r.window, r.target) for r in se.samples(z, feats, 5, 3).collect()}
+    got = {r.tick: (r.window, r.target, r.batch) for r in se.samples(z, feats, 5, 3, 16, labels=labels).collect()}
+    assert got == {t: (*every[t], t * 2) for t in (4, 30, 71)}
+
+
 def test_ticks_number_a_series_in_order(spark):
     root = sf_dir("odd")
     number = lambda x: (math.inf if math.isnan(x) else x, math.isnan(x))
