@@ -70,7 +70,7 @@ def training_samples(spark: SparkSession, root: str, window: int = W, horizon: i
                      frame: int = FRAME) -> DataFrame:
     se.check_window(window, horizon, depth)
     s = materialize(_series(spark, root, depth))
-    return se.samples(se.rolling_zscore(s, frame), s, window, horizon)
+    return se.samples(se.rolling_zscore(s, frame), s, window, horizon, n=s.count())
 
 
 def _samples_index(spark: SparkSession, root: str, window: int = W, horizon: int = H) -> DataFrame:
