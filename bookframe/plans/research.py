@@ -218,10 +218,11 @@ def model_size_sweep(spark: SparkSession, root: str, sizes=(8, 16, 32, 64)) -> D
     its validation loss.  ``val_mse_zero`` is the loss of always predicting 0."""
     from bookframe.operators import scoring, training
     s = materialize(_series(spark, root))
-    samples = materialize(se.samples(se.rolling_zscore(s, FRAME), s, W, H))
+    # Normalized rows are stored, not windows, which take a hundred times their room.
+    samples = se.samples(materialize(se.rolling_zscore(s, FRAME)), s, W, H, n=s.count())
     split = materialize(sp.holdout_split(sp.sample_index(s, W, H)).select("symbol", "tick", "split"))
     square = F.pow(F.col("target").cast("double"), 2)
-    zero = samples.join(split.where("split = 'val'"), ["symbol", "tick"]).agg(F.avg(square)).first()[0]
+    zero = se.sample_targets(s, W, H).join(split.where("split = 'val'"), ["symbol", "tick"]).agg(F.avg(square)).first()[0]
     rows = []
     for hidden in sizes:
         weights = scoring.init_weights(hidden=hidden)
