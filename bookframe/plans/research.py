@@ -244,10 +244,11 @@ def prediction_backtest(spark: SparkSession, root: str, min_return: float = 1e-4
     the predicted horizon ends.  Orders are filled at the quotes of the snapshots."""
     from bookframe.operators import scoring, training
     s = materialize(_series(spark, root))
-    samples = materialize(se.samples(se.rolling_zscore(s, FRAME), s, W, H))
+    z, n = materialize(se.rolling_zscore(s, FRAME)), s.count()
     split = materialize(sp.holdout_split_by_symbol(sp.sample_index(s, W, H)))
-    weights, _, _ = training.fit_output_layer(samples, split, scoring.init_weights())
-    unseen = samples.join(split.where("split = 'test'").select("symbol", "tick"), ["symbol", "tick"])
+    known, unseen = (se.samples(z, s, W, H, n=n, labels=split.where(part).select("symbol", "tick"))
+                     for part in ("split != 'test'", "split = 'test'"))
+    weights, _, _ = training.fit_output_layer(known, split, scoring.init_weights())
     signals = materialize(scoring.score_windows(unseen, weights).where(F.abs("prediction") > min_return)
                           .select("symbol", "tick", F.signum("prediction").cast("int").alias("side"), "prediction", "target"))
     orders = prediction_orders(signals, s, H, quantity)
