@@ -204,7 +204,7 @@ def train_window_model(spark: SparkSession, root: str, penalties=PENALTIES,
     out_dir = out_dir or run_dir(spark, "train_window_model")
     base = scoring.load_weights(weights_path) if weights_path else scoring.init_weights()
     s = materialize(_series(spark, root))
-    samples = se.samples(se.rolling_zscore(s, FRAME), s, W, H)
+    samples = se.samples(se.rolling_zscore(s, FRAME), s, W, H, n=s.count())
     split = sp.holdout_split(sp.sample_index(s, W, H)).select("symbol", "tick", "split")
     fitted, rows, best = training.fit_output_layer(samples, split, base, penalties)
     _weights_table(spark, fitted, os.path.join(out_dir, "weights"))
