@@ -139,13 +139,16 @@ def research_dataset_build(spark: SparkSession, root: str, window: int = 100, ho
         bad.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
     snaps = materialize(good.drop("file_name", "line_no"))
     series = materialize(se.feature_series(snaps, depth, o.bucket_span(snaps, F.unix_micros("timestamp"))))
-    samples = se.samples(se.rolling_zscore(series, frame), series, window, horizon)
     split = sp.holdout_split(sp.sample_index(series, window, horizon), val_fraction, test_fraction)
-    batches = sp.batch_assign(split, batch_size, seed)
-    out = (samples.join(batches, ["symbol", "tick"])
-           .select("symbol", "tick", "timestamp", "split", "batch", "window", "target"))
+    batches = materialize(sp.batch_assign(split, batch_size, seed).select("symbol", "tick", "split", "batch"))
+    z, n = materialize(se.rolling_zscore(series, frame)), series.count()
     path = os.path.join(out_dir, "samples")
-    out.write.mode("overwrite").partitionBy("split").parquet(path)
+    for part in ("train", "val", "test"):
+        # One write per split: a write partitioned by a column would sort the windows first.
+        # Neighbouring windows share all rows but one, which Zstandard finds and Snappy does not.
+        (se.samples(z, series, window, horizon, n=n, labels=batches.where(F.col("split") == part).drop("split"))
+         .select("symbol", "tick", "timestamp", "batch", "window", "target")
+         .write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(path, f"split={part}")))
     result = spark.read.parquet(path)
     sizes = {r["split"]: r["n"] for r in result.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     write_run_record(spark, out_dir, {"window": window, "horizon": horizon, "depth": depth, "frame": frame,
