@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from bookframe.plans import feed, quotes, streams, trades
 from bookframe.operators import trades as trades_op
+from bookframe.sources.tables import SCHEMAS
+from bookframe.streaming import book as sbook, runner
 from conftest import sf_dir
+from helpers import frames_df
 
 
 def _same(a, b):
@@ -114,3 +117,12 @@ def test_stream_feed_deltas_equal_batch(spark, out_dir):
     root = sf_dir("sf0.001")
     got = streams.stream_feed_deltas(spark, root, out_dir=out_dir)
     assert _same(got, feed.book_delta_explode(spark, root).select(*got.columns))
+
+
+def test_frames_pass_undecoded_when_offsets_are_remembered(spark, out_dir):
+    inp, out = os.path.join(out_dir, "in"), os.path.join(out_dir, "out")
+    for values in (["a", "b"], ["c", "a"]):  # made-up text in place of captured frames
+        runner.append_parts([frames_df(spark, values, start=len(values) if values[0] == "c" else 1)], inp)
+        seen = sbook.new_messages_only(runner.read_staged(spark, inp, SCHEMAS["book_frames"]))
+        runner.run_available(seen.writeStream.format("parquet").option("path", out), out + "-checkpoint")
+    assert sorted((r.msg_offset, r.value) for r in spark.read.parquet(out).collect()) == [(1, "a"), (2, "b"), (3, "a")]
