@@ -1,5 +1,6 @@
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from bookframe.plans import feed, quotes, streams, trades
@@ -119,6 +120,22 @@ def test_stream_feed_deltas_equal_batch(spark, out_dir):
     assert _same(got, feed.book_delta_explode(spark, root).select(*got.columns))
 
 
+def test_a_pairs_snapshots_are_handed_on_in_slices():
+    class State:
+        exists, kept = False, None
+
+        def update(self, value):
+            self.kept = value
+    n = 2 * sbook.SNAPSHOTS_AT_ONCE + 7
+    level = lambda side, price: {"payload_pos": 0, "side": side, "price": price, "volume": 1.0}
+    messages = pd.DataFrame({"msg_offset": range(n), "rejected": False, "payload_resets": [[False]] * n, "event_time": pd.Timestamp(0),
+                             "levels": [[level("bid", 1.0 + i), level("ask", 9.0 + n + i)] for i in range(n)]})
+    state = State()
+    slices = list(sbook.book_step(2)(("A",), iter([messages[5:], messages[:5]]), state))
+    assert [len(s) for s in slices] == [sbook.SNAPSHOTS_AT_ONCE] * 2 + [7]
+    assert pd.concat(slices)["sequence"].tolist() == list(range(1, n + 1)) and state.kept[4:] == (n, n - 1)
+
+
 def test_frames_pass_undecoded_when_offsets_are_remembered(spark, out_dir):
     inp, out = os.path.join(out_dir, "in"), os.path.join(out_dir, "out")
     for values in (["a", "b"], ["c", "a"]):  # made-up text in place of captured frames
