@@ -143,3 +143,19 @@ def test_frames_pass_undecoded_when_offsets_are_remembered(spark, out_dir):
         seen = sbook.new_messages_only(runner.read_staged(spark, inp, SCHEMAS["book_frames"]))
         runner.run_available(seen.writeStream.format("parquet").option("path", out), out + "-checkpoint")
     assert sorted((r.msg_offset, r.value) for r in spark.read.parquet(out).collect()) == [(1, "a"), (2, "b"), (3, "a")]
+
+
+def test_book_streams_take_in_a_bounded_number_of_frames_at_a_time(spark, monkeypatch, out_dir):
+    """Parts are stored once, in order, and a larger table has more of them."""
+    table = spark.range(0, 1000, 1, 3).selectExpr("999 - id AS msg_offset", "CAST(id AS string) AS value")
+    table.write.parquet(f"{out_dir}/frames")
+    monkeypatch.setattr(streams, "BOOK_PART_ROWS", 100)
+    monkeypatch.setattr(streams, "read_table", lambda *_: spark.read.parquet(f"{out_dir}/frames"))
+    seen = []
+
+    def arrived(given, base):
+        seen.append(spark.read.parquet(f"{base}/input").selectExpr("count(*)", "min(msg_offset)", "max(msg_offset)").first())
+    streams._frames_job(spark, "", "job", f"{out_dir}/job", arrived)
+    sizes = [b[0] - a[0] for a, b in zip([(0,), *seen], seen)]
+    assert len(seen) == 10 and max(sizes) <= 120 and seen[-1][0] == 1000
+    assert all(n == last + 1 and first == 0 for n, first, last in seen)
