@@ -77,3 +77,15 @@ def test_reruns_leave_the_same_outputs(spark, out_dir):
     storage.l2_ingest_batch(spark, root, out_dir=ingest)
     lines = storage.stored_line_keys(spark, os.path.join(ingest, "store"))
     assert lines.count() == snaps > 0
+
+
+def test_a_store_partition_is_written_by_few_tasks(spark, out_dir):
+    rows = spark.range(600).selectExpr(
+        "'x' AS exchange", "concat('S', id % 3) AS symbol", "timestamp'2026-03-02 00:00:00' AS timestamp",
+        "array(named_struct('price', 1D, 'volume', 2D)) AS bids", "array(named_struct('price', 2D, 'volume', 2D)) AS asks",
+        "id AS sequence").repartition(20)
+    sinks.write_capture_lines(rows, out_dir, "one")
+    sinks.write_capture_lines(rows, out_dir, "one")
+    stored = sf.load_snapshot_files(spark, out_dir)
+    assert len(stored.inputFiles()) == 3
+    assert sorted(map(str, stored.collect())) == sorted(map(str, rows.select(*stored.columns).collect()))
