@@ -89,3 +89,15 @@ def test_a_store_partition_is_written_by_few_tasks(spark, out_dir):
     stored = sf.load_snapshot_files(spark, out_dir)
     assert len(stored.inputFiles()) == 3
     assert sorted(map(str, stored.collect())) == sorted(map(str, rows.select(*stored.columns).collect()))
+
+
+def test_lines_are_parsed_before_filters_and_levels_keep_every_form(spark):
+    line = '{"exchange":"x","symbol":"A","timestamp":"2026-03-02T00:00:00Z","asks":[],"bids":%s}'
+    forms = {'[{"price":1.5,"volume":2}, null]': [(1.5, 2.0), None], '[[1,2],{"price":3,"volume":4}]': [(1.0, 2.0), (3.0, 4.0)],
+             '[{"price":"1.5","volume":2}]': [(None, 2.0)], '[{}]': [(None, None)], '[{"volume":1,"price":2,"n":3}]': [(2.0, 1.0)]}
+    lines = spark.createDataFrame([("f", i, line % form) for i, form in enumerate(forms)], "file_name string, line_no long, line string")
+    good, _ = sf.snapshot_scan(lines, "fail")
+    assert [[x and tuple(x) for x in r.bids] for r in good.orderBy("line_no").collect()] == list(forms.values())
+    plan = good._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    filters = [node for node in plan if node.lstrip(" :+-").startswith("Filter")]
+    assert filters and not any("from_json" in node for node in filters)
