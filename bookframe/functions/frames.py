@@ -81,7 +81,10 @@ def decode_trades(frames: DataFrame, value: str = "value") -> DataFrame:
     ``[price, volume, epoch_seconds, "b" or "s", ...]`` with decimal text or numbers."""
     text = lambda v: f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN try_variant_get({v}, '$', 'string') END"
     number = lambda i: _num(f"try_variant_get(get(_trade, {i}), '$', 'string')")
-    messages = (with_items(frames, value)
+    # Most frames are not about trades, and their text shows it before it is parsed: the
+    # word stands there as it is, unless characters are written as escapes.
+    spelled = F.contains(F.col(value), F.lit('"trade"')) | F.contains(F.col(value), F.lit("\\u"))
+    messages = (with_items(frames.where(spelled), value)
                 .where(F.expr(f"size(_arr) = 4 AND {text('get(_arr, 2)')} = 'trade'"))
                 .withColumn("pair", F.expr(text("get(_arr, 3)"))).where(F.col("pair").isNotNull()))
     items = messages.select(*frames.columns, "pair", F.posexplode(

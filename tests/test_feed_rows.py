@@ -12,7 +12,7 @@ from bookframe.operators import feed
 from bookframe.plans import feed as feed_jobs
 from bookframe.sources.tables import read_table
 from conftest import sf_dir
-from helpers import frames_df
+from helpers import aliases_df, frames_df
 from replay import levels_of, parse
 
 
@@ -127,3 +127,14 @@ def test_trades_of_the_capture(spark):
     found = feed.trade_tape(frames, aliases).selectExpr(
         "msg_offset", "trade_pos", "pair", "symbol", "side", "price", "volume", "unix_micros(trade_ts)").collect()
     assert len(found) == len(expected) > 5 and set(map(tuple, found)) == expected
+
+
+def test_only_frames_that_may_be_trades_are_parsed_for_the_tape(spark):
+    # Made-up frames: one spells the word with an escape, one has it in another place.
+    trade = '[1,[["5.5","2","1.5","b","m",""]],"%s","A/B"]'
+    frames = frames_df(spark, [trade % "trade", trade % "tr\\u0061de", trade % "spread", '["trade",{"b":[]},"book-10","A/B"]', "{}"])
+    tape = feed.trade_tape(frames, aliases_df(spark, {}))
+    assert sorted((r.msg_offset, r.price, r.side) for r in tape.collect()) == [(1, 5.5, "buy"), (2, 5.5, "buy")]
+    plan = feed.decode_trades(frames)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    first_filter = [node for node in plan if node.lstrip(" :+-").startswith("Filter")][-1]
+    assert "Contains(value" in first_filter.split("parseJson")[0]
