@@ -39,8 +39,9 @@ def anchors(runs: Runs) -> np.ndarray:
 
 
 def anchored_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every anchor of a text with the path around it, the path of the next anchor (0
-    after the last) and how many words further that one ends."""
+    """Every anchor of a text with the path around it, the next anchor's path (0 after
+    the last) and how many words further that one ends.  Where a text repeats a few words,
+    anchors in a row have equal paths; they are one row, from the first start to the last end."""
     for batch in batches:
         parts = []
         for doc_id, text in zip(batch["doc_id"], batch["text"]):
@@ -48,6 +49,9 @@ def anchored_paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             at = anchors(runs)
             start, end = np.maximum(at + KMER - WINDOW, 0), np.minimum(at + WINDOW, runs.n)
             path = mix(runs.hashes(start, end) ^ (at - start).astype(np.uint64)).view(np.int64)
+            changes = path[1:] != path[:-1]
+            first, last = np.append(True, changes)[:len(at)], np.append(changes, True)[:len(at)]
+            at, path, start, end = at[first], path[first], start[first], end[last]
             parts.append(pd.DataFrame({"doc_id": doc_id, "kmer": runs.hashes(at, at + KMER).view(np.int64),
                                        "path": path, "start": start, "end": end,
                                        "next": np.append(path[1:], 0)[:len(at)], "step": np.diff(end, append=end[-1:])}))
