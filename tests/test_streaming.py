@@ -1,4 +1,5 @@
 import os
+from types import SimpleNamespace
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -136,6 +137,30 @@ def test_a_pairs_snapshots_are_handed_on_in_slices():
     assert pd.concat(slices)["sequence"].tolist() == list(range(1, n + 1)) and state.kept[4:] == (n, n - 1)
 
 
+def test_level_objects_do_not_pile_up_over_the_batches_of_a_pair():
+    class Level(dict):
+        alive = 0
+
+        def __init__(self, **fields):
+            super().__init__(fields)
+            Level.alive += 1
+
+        def __del__(self):
+            Level.alive -= 1
+    counts = []
+
+    def batches():
+        for first in range(0, 1000, 100):
+            counts.append(Level.alive)
+            levels = lambda i: [Level(payload_pos=0, side=side, price=price + i, volume=1.0) for side, price in (("bid", 1.0), ("ask", 5000.0))]
+            yield pd.DataFrame({"msg_offset": range(first, first + 100), "rejected": False, "payload_resets": [[True]] * 100,
+                                "event_time": pd.Timestamp(0), "levels": [levels(i) for i in range(first, first + 100)]})
+    state = SimpleNamespace(exists=False, update=lambda value: None)
+    snaps = pd.concat(sbook.book_step(2)(("A",), batches(), state))
+    assert max(counts) <= 200  # those of one batch
+    assert [b[0]["price"] for b in snaps["bids"]] == [1.0 + i for i in range(1000)] and snaps["bids"].map(len).max() == 1
+
+
 def test_frames_pass_undecoded_when_offsets_are_remembered(spark, out_dir):
     inp, out = os.path.join(out_dir, "in"), os.path.join(out_dir, "out")
     for values in (["a", "b"], ["c", "a"]):  # made-up text in place of captured frames
